@@ -51,3 +51,72 @@ def selection_filter(df: DataFrame, selection: Selection = DEFAULT_SELECTION) ->
 def selection_any_payment(df: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Clean rows inside a selection's vendors and passenger range, any payment."""
     return df.where(selection.predicate(with_payment=False))
+
+
+# Many submitted selections at once ---------------------------------------------------------
+#
+# A clean row's match with a selection depends only on its vendor, payment and passenger
+# count, and clean rows carry only the known labels and 1 to 4 passengers.  Intersecting a
+# request with those values therefore changes no match, and leaves at most
+# 2^2 vendor sets x 2^6 payment sets x 11 passenger ranges distinct selections, however
+# many requests arrive.  Reports are computed once per distinct selection over a
+# trip cube of bounded size, then handed to each request by a broadcast join.
+
+MAX_SELECTIONS = 4 * 64 * 11
+
+
+def normalize_requests(
+    requests: DataFrame,
+    vendor_labels: list[str],
+    payment_labels: list[str],
+    passengers: tuple[int, int] = (1, 4),
+    with_payment: bool = True,
+) -> DataFrame:
+    """One row per distinct ``request_id`` with its selection reduced to a canonical key.
+
+    Adds ``sel_vendors``, ``sel_payments`` (sorted, known labels only; a NULL payment list
+    means every payment), ``sel_low``, ``sel_high`` (clipped to the passenger range) and
+    ``sel``, a text key of the four.  Repeated rows of one request collapse with a partial
+    aggregation, so a request resubmitted very often is reduced before the shuffle.
+    """
+    low_bound, high_bound = passengers
+    reqs = requests.groupBy("request_id").agg(
+        F.first("vendors").alias("vendors"),
+        F.first("payments").alias("payments"),
+        F.first("passenger_low").alias("passenger_low"),
+        F.first("passenger_high").alias("passenger_high"),
+    )
+    known_v = F.array(*[F.lit(v) for v in vendor_labels])
+    known_p = F.array(*[F.lit(p) for p in payment_labels])
+    vendors = F.array_sort(F.array_intersect(F.coalesce(F.col("vendors"), F.array().cast("array<string>")), known_v))
+    if with_payment:
+        payments = F.when(F.col("payments").isNull(), F.array_sort(known_p)).otherwise(
+            F.array_sort(F.array_intersect(F.col("payments"), known_p))
+        )
+    else:
+        payments = F.array_sort(known_p)
+    low = F.greatest(F.col("passenger_low"), F.lit(low_bound))
+    high = F.least(F.col("passenger_high"), F.lit(high_bound))
+    reqs = reqs.select("request_id", vendors.alias("sel_vendors"), payments.alias("sel_payments"),
+                       low.alias("sel_low"), high.alias("sel_high"))
+    key = F.to_json(F.struct("sel_vendors", "sel_payments", "sel_low", "sel_high"))
+    return reqs.withColumn("sel", key)
+
+
+def selection_cells(selections: DataFrame) -> DataFrame:
+    """Each distinct selection key exploded to the ``(vendor, payment, passenger_count)``
+    cells it matches; an empty selection yields no cells."""
+    distinct = selections.select("sel", "sel_vendors", "sel_payments", "sel_low", "sel_high").dropDuplicates(["sel"])
+    return (
+        distinct.withColumn("vendor", F.explode("sel_vendors"))
+        .withColumn("payment", F.explode("sel_payments"))
+        .withColumn(
+            "passenger_count",
+            F.explode(
+                F.when(F.col("sel_low") <= F.col("sel_high"), F.sequence("sel_low", "sel_high")).otherwise(
+                    F.array().cast("array<int>")
+                )
+            ),
+        )
+        .select("sel", "vendor", "payment", "passenger_count")
+    )
