@@ -21,9 +21,6 @@ from tripflow.session import job_dir, use_utc
 from tripflow.sources.schemas import CLEAN_TRIP_COLUMNS
 from tripflow.sources.tables import parquet_overwrite, read_trips
 
-# Extra columns that ``clean_trips(keep=...)`` can carry beyond the 22 standard ones.
-_DERIVED_EXTRAS = {"trip_dur_second", "avg_velocity", "doubtful"}
-
 
 def parse_timestamps(df: DataFrame) -> DataFrame:
     """Make both meter timestamps ``timestamp`` values; malformed text becomes NULL."""
@@ -209,7 +206,7 @@ def kept_after_sql(stage: int) -> str:
     return " AND ".join(f"coalesce({STAGE_SQL[s]}, false)" for s in range(1, stage + 1))
 
 
-CLEAN_TRIPS_SQL = f"""
+CLEAN_TRIPS_WITH_ID_SQL = f"""
 SELECT CASE VendorID WHEN 1 THEN 'Creative Mobile Technologies, LLC'
                      WHEN 2 THEN 'VeriFone Inc' END AS vendor,
        PULocationID, DOLocationID,
@@ -233,12 +230,12 @@ WHERE {kept_after_sql(8)}
 
 _CLEAN_COLS_SQL = ", ".join(CLEAN_TRIP_COLUMNS)
 
-CLEAN_TRIPS_TABLE_SQL = f"SELECT {_CLEAN_COLS_SQL} FROM ({CLEAN_TRIPS_SQL}) c"
+CLEAN_TRIPS_SQL = f"SELECT {_CLEAN_COLS_SQL} FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c"
 
 CLEAN_TRIPS_FLAGGED_SQL = f"""
 SELECT trip_id, {_CLEAN_COLS_SQL}, avg_velocity,
        CASE WHEN avg_velocity < 3 OR avg_velocity > 100 THEN 1 ELSE 0 END AS doubtful
-FROM ({CLEAN_TRIPS_SQL}) c
+FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c
 """
 
 PICKUP_FEATURES_SQL = f"""

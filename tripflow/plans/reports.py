@@ -21,7 +21,7 @@ from tripflow.operators.selection import (
 )
 from tripflow.plans.cleaning import (
     CLEAN_TRIPS_FLAGGED_SQL,
-    CLEAN_TRIPS_SQL,
+    CLEAN_TRIPS_WITH_ID_SQL,
     clean_trips,
     clean_trips_flagged,
     write_clean_trips,
@@ -297,7 +297,7 @@ DEFAULT_SELECTION_SQL = (
     "AND payment IN ('Credit card', 'Cash') AND passenger_count BETWEEN 1 AND 2"
 )
 
-_SELECTED = f"(SELECT * FROM ({CLEAN_TRIPS_SQL}) c WHERE {DEFAULT_SELECTION_SQL})"
+_SELECTED = f"(SELECT * FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c WHERE {DEFAULT_SELECTION_SQL})"
 
 DAY_HOUR_COUNTS_SQL = f"""
 SELECT pu_day, pu_hour, CAST(count(*) AS BIGINT) AS pu_count FROM {_SELECTED} s GROUP BY 1, 2
@@ -341,12 +341,12 @@ FROM {_SELECTED} s GROUP BY pu_month
 
 DISTANCE_DURATION_MAX_SQL = f"""
 SELECT max(trip_distance) AS max_trip_distance, max(trip_dur_minute) AS max_trip_dur_minute
-FROM ({CLEAN_TRIPS_SQL}) c
+FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c
 """
 
 PAYMENT_COUNTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY payment DESC) AS INTEGER) AS position, payment, count
-FROM (SELECT payment, CAST(count(*) AS BIGINT) AS count FROM ({CLEAN_TRIPS_SQL}) c
+FROM (SELECT payment, CAST(count(*) AS BIGINT) AS count FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c
       WHERE vendor IN ('Creative Mobile Technologies, LLC', 'VeriFone Inc')
         AND passenger_count BETWEEN 1 AND 2
       GROUP BY payment) p
@@ -360,14 +360,14 @@ WHERE pu_date BETWEEN '2019-12-31' AND '2020-12-31' GROUP BY pu_month
 DAILY_ORDERS_INCOME_SQL = f"""
 SELECT pu_date, CAST(count(*) AS BIGINT) AS trips, CAST(count(total_amount) AS BIGINT) AS num_orders,
        CAST(coalesce(sum(total_amount), 0) AS DOUBLE) AS income
-FROM ({CLEAN_TRIPS_SQL}) c GROUP BY pu_date
+FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c GROUP BY pu_date
 """
 
 MONTHLY_INCOME_BY_VENDOR_PAYMENT_SQL = f"""
 SELECT pu_month, vendor, payment, CAST(count(*) AS BIGINT) AS trips,
        CAST(count(total_amount) AS BIGINT) AS num_orders,
        CAST(coalesce(sum(total_amount), 0) AS DOUBLE) AS income
-FROM ({CLEAN_TRIPS_SQL}) c GROUP BY pu_month, vendor, payment
+FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c GROUP BY pu_month, vendor, payment
 """
 
 HOURLY_VELOCITY_PROFILE_SQL = f"""
@@ -393,7 +393,7 @@ WITH v AS (
          count(*) OVER (PARTITION BY pu_month ORDER BY trip_dur_minute
                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
          count(*) OVER (PARTITION BY pu_month) AS n
-  FROM ({CLEAN_TRIPS_SQL}) c
+  FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c
 )
 SELECT pu_month, CAST(max(n) AS BIGINT) AS trips,
        min(m) FILTER (WHERE running >= 0.25 * n) AS p25,
@@ -410,7 +410,7 @@ WITH m AS (
          var_pop(fare_amount) AS vy, covar_pop(trip_distance, trip_dur_minute) AS c12,
          covar_pop(trip_distance, fare_amount) AS c1y,
          covar_pop(trip_dur_minute, fare_amount) AS c2y
-  FROM ({CLEAN_TRIPS_SQL}) c
+  FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c
 ), b AS (
   SELECT *, (c1y * v2 - c2y * c12) / (v1 * v2 - c12 * c12) AS b1,
             (c2y * v1 - c1y * c12) / (v1 * v2 - c12 * c12) AS b2
@@ -427,6 +427,6 @@ SELECT pu_month, rank, PULocationID, trips FROM (
          CAST(row_number() OVER (PARTITION BY pu_month ORDER BY trips DESC, PULocationID)
               AS INTEGER) AS rank
   FROM (SELECT pu_month, PULocationID, CAST(count(*) AS BIGINT) AS trips
-        FROM ({CLEAN_TRIPS_SQL}) c GROUP BY 1, 2) z
+        FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c GROUP BY 1, 2) z
 ) r WHERE rank <= 10
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.lambert import ZONE_GRID, LambertConformalConic, reproject_geometry
 from tripflow.operators.aggregates import income_of
-from tripflow.plans.cleaning import CLEAN_TRIPS_SQL, clean_trips
+from tripflow.plans.cleaning import CLEAN_TRIPS_WITH_ID_SQL, clean_trips
 from tripflow.session import use_utc
 from tripflow.sources.tables import read_trips, zone_lookup_scan, zone_scan
 
@@ -131,14 +131,14 @@ def zone_lookup_mismatches_job(spark: SparkSession, data_dir: str) -> DataFrame:
 ZONE_PICKUP_COUNTS_SQL = f"""
 SELECT z.LocationID, z.Borough, z.Zone, CAST(count(c.PULocationID) AS BIGINT) AS pickups,
        CAST(coalesce(sum(c.total_amount), 0) AS DOUBLE) AS income
-FROM zone_lookup z LEFT JOIN ({CLEAN_TRIPS_SQL}) c ON c.PULocationID = z.LocationID
+FROM zone_lookup z LEFT JOIN ({CLEAN_TRIPS_WITH_ID_SQL}) c ON c.PULocationID = z.LocationID
 GROUP BY z.LocationID, z.Borough, z.Zone
 """
 
 BOROUGH_FLOW_MATRIX_SQL = f"""
 SELECT p.Borough AS pu_borough, d.Borough AS do_borough, CAST(count(*) AS BIGINT) AS trips,
        CAST(coalesce(sum(c.total_amount), 0) AS DOUBLE) AS income
-FROM ({CLEAN_TRIPS_SQL}) c
+FROM ({CLEAN_TRIPS_WITH_ID_SQL}) c
 LEFT JOIN zone_lookup p ON p.LocationID = c.PULocationID
 LEFT JOIN zone_lookup d ON d.LocationID = c.DOLocationID
 GROUP BY 1, 2
