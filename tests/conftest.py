@@ -5,6 +5,12 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
+
+# Timestamps come back from Spark as local clock times of this process; pin it to UTC so
+# they read as the stored UTC clock times.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import duckdb
 import pytest
