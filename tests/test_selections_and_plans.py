@@ -111,3 +111,26 @@ def test_reports_aggregate_partially_before_shuffle(spark, sf_dir):
     plan = _plan(agg.monthly_income(selection_filter(clean_trips(read_trips(spark, sf_dir)))))
     assert plan.count("HashAggregate") >= 2
     assert "partial_" in plan
+
+
+def test_scatter_samples_per_request(spark, sf_dir):
+    from collections import Counter
+
+    from conftest import duck
+    from tripflow.plans.selections import _MATCHED, selection_scatter_samples
+
+    use_utc(spark)
+    clean = clean_trips(read_trips(spark, sf_dir), keep=["trip_id"])
+    requests = read_selections(spark, sf_dir)
+    matched = duck(sf_dir).execute(
+        f"SELECT request_id, trip_dur_minute, trip_distance, fare_amount, vendor FROM {_MATCHED}"
+    ).fetchall()
+    available = Counter(matched)
+    per_request = Counter(r[0] for r in matched)
+    for n in (5, 50_000):
+        got = [tuple(r) for r in selection_scatter_samples(clean, requests, n=n).collect()]
+        sizes = Counter(r[0] for r in got)
+        assert {k: min(n, v) for k, v in per_request.items()} == dict(sizes)
+        assert all(c <= available[row] for row, c in Counter(got).items())
+        again = [tuple(r) for r in selection_scatter_samples(clean.repartition(3), requests, n=n).collect()]
+        assert sorted(again) == sorted(got)
