@@ -106,6 +106,24 @@ def too_fast_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     )
 
 
+def long_duration_trips(raw: DataFrame, minutes: float = 720.0, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Trips the cleaning job keeps although their meter ran for ``minutes`` or more.
+
+    The rules set no upper bound on duration, so near-24-hour trips survive cleaning; this
+    lists them with their speed for review.
+    """
+    long_enough = rules.minutes() >= F.lit(minutes)
+    return raw.where(rules.kept_after(8) & long_enough).select(
+        "trip_id",
+        PICKUP,
+        DROPOFF,
+        "trip_distance",
+        rules.fare().alias("fare_amount"),
+        rules.minutes().alias("trip_dur_minute"),
+        rules.velocity().alias("avg_velocity"),
+    )
+
+
 def vendorless_repeat_pairs(raw: DataFrame) -> DataFrame:
     """Vendorless records repeating one trip's times, zones and distance.
 
@@ -182,6 +200,10 @@ def vendorless_repeat_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame
     return vendorless_repeat_pairs(_raw(spark, data_dir))
 
 
+def long_duration_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return long_duration_trips(_raw(spark, data_dir))
+
+
 def repeated_trip_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_trip_records(_raw(spark, data_dir))
 
@@ -298,6 +320,12 @@ SELECT trip_id, lpep_pickup_datetime, lpep_dropoff_datetime, trip_distance,
 FROM {_PREP} WHERE {kept_after_sql(7)} AND trip_distance / (minutes / 60.0) > 100
 """
 
+LONG_DURATION_TRIPS_SQL = f"""
+SELECT trip_id, lpep_pickup_datetime, lpep_dropoff_datetime, trip_distance, fare_abs AS fare_amount,
+       minutes AS trip_dur_minute, trip_distance / (minutes / 60.0) AS avg_velocity
+FROM {_PREP} WHERE {kept_after_sql(8)} AND minutes >= 720
+"""
+
 VENDORLESS_REPEAT_PAIRS_SQL = """
 SELECT lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID, trip_distance,
        CAST(count(DISTINCT trip_id) AS BIGINT) AS records, min(fare_amount) AS min_fare,

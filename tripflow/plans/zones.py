@@ -42,6 +42,21 @@ def zone_pickup_counts(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def zone_dropoff_counts(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Clean trips and income per drop-off zone, for every zone of the lookup."""
+    per_zone = clean.groupBy("DOLocationID").agg(
+        F.count(F.lit(1)).alias("dropoffs"), F.sum("total_amount").alias("income")
+    )
+    joined = lookup.join(per_zone, lookup["LocationID"] == per_zone["DOLocationID"], "left")
+    return joined.select(
+        lookup["LocationID"],
+        lookup["Borough"],
+        lookup["Zone"],
+        F.coalesce(F.col("dropoffs"), F.lit(0)).cast("bigint").alias("dropoffs"),
+        F.coalesce(F.col("income"), F.lit(0.0)).cast("double").alias("income"),
+    )
+
+
 def borough_flow_matrix(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     """Clean trips and income between pickup and drop-off boroughs.
 
@@ -112,6 +127,12 @@ def zone_pickup_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_pickup_counts(clean, zone_lookup_scan(spark, data_dir))
 
 
+def zone_dropoff_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    clean = clean_trips(read_trips(spark, data_dir))
+    return zone_dropoff_counts(clean, zone_lookup_scan(spark, data_dir))
+
+
 def borough_flow_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     clean = clean_trips(read_trips(spark, data_dir))
@@ -135,6 +156,13 @@ FROM zone_lookup z LEFT JOIN ({CLEAN_TRIPS_WITH_ID_SQL}) c ON c.PULocationID = z
 GROUP BY z.LocationID, z.Borough, z.Zone
 """
 
+ZONE_DROPOFF_COUNTS_SQL = f"""
+SELECT z.LocationID, z.Borough, z.Zone, CAST(count(c.DOLocationID) AS BIGINT) AS dropoffs,
+       CAST(coalesce(sum(c.total_amount), 0) AS DOUBLE) AS income
+FROM zone_lookup z LEFT JOIN ({CLEAN_TRIPS_WITH_ID_SQL}) c ON c.DOLocationID = z.LocationID
+GROUP BY z.LocationID, z.Borough, z.Zone
+"""
+
 BOROUGH_FLOW_MATRIX_SQL = f"""
 SELECT p.Borough AS pu_borough, d.Borough AS do_borough, CAST(count(*) AS BIGINT) AS trips,
        CAST(coalesce(sum(c.total_amount), 0) AS DOUBLE) AS income
