@@ -85,15 +85,17 @@ def watermarked_monthly_counts(
     source: str,
     output: str,
     checkpoint: str,
-    lateness: str = "31 days",
+    lateness: str = "59 days",
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Monthly raw trip counts by pickup month, final once the event-time watermark passes.
 
-    The event time is the pickup's month start; the watermark trails the latest month seen
-    by ``lateness``.  A month's count is written once, when the watermark passes it, and
-    records for a month already behind the watermark are dropped as too late.  Months still
-    open when the input ends are not written.
+    The event time is the pickup's month start; the watermark trails the latest month start
+    seen by ``lateness``.  With the default of 59 days a month closes when records of the
+    month after next arrive (January closes with the first March record), so records up to
+    about one month late are counted.  A month's count is written once, when it closes, and
+    records for a closed month are dropped as too late.  Months still open when the input
+    ends are not written.
     """
     use_utc(spark)
     raw = parquet_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
