@@ -8,7 +8,7 @@ predicate that evaluates to NULL drops the row, as a SQL ``WHERE`` does.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,11 @@ DROPOFF = "lpep_dropoff_datetime"
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """Thresholds of the cleaning job; the defaults are the fixed service rules."""
+    """Thresholds of the cleaning job; the defaults are the fixed service rules.
+
+    The rules are immutable, so each expression is built once and reused: a ``Column`` is
+    a plain expression tree, independent of any session or DataFrame.
+    """
 
     year: int = 2020
     min_fare: float = 2.5
@@ -37,36 +41,46 @@ class CleaningRules:
     fast_mph: float = 100.0
 
     # Raw expressions the rules are written over.
+    @lru_cache(maxsize=None)
     def fare(self) -> Column:
         return tc.repair_sign("fare_amount")
 
+    @lru_cache(maxsize=None)
     def total(self) -> Column:
         return tc.repair_sign("total_amount")
 
+    @lru_cache(maxsize=None)
     def minutes(self) -> Column:
         return tc.trip_minutes(PICKUP, DROPOFF)
 
+    @lru_cache(maxsize=None)
     def expected_fare(self) -> Column:
         return tc.metered_fare(
             "trip_distance", self.fare_base, self.fare_step_miles, self.fare_step_rate
         )
 
+    @lru_cache(maxsize=None)
     def velocity(self) -> Column:
         return tc.average_velocity("trip_distance", self.minutes())
 
     # Keep-predicates, one per cleaning stage, in order.
+    @lru_cache(maxsize=None)
     def vendor_present(self) -> Column:
         return F.col("VendorID").isNotNull()
 
+    @lru_cache(maxsize=None)
     def dropoff_in_year(self) -> Column:
         return tc.in_year(DROPOFF, self.year)
 
+    @lru_cache(maxsize=None)
     def fare_at_least_minimum(self) -> Column:
         return self.fare() >= F.lit(self.min_fare)
 
+    @lru_cache(maxsize=None)
     def positive_distance(self) -> Column:
         return F.col("trip_distance") > F.lit(0.0)
 
+    @lru_cache(maxsize=None)
     def underpriced(self) -> Column:
         """Longer than the threshold and charged below the metered fare, whatever the total."""
         fare = self.fare()
@@ -76,6 +90,7 @@ class CleaningRules:
             & (fare < self.expected_fare())
         )
 
+    @lru_cache(maxsize=None)
     def not_underpriced(self) -> Column:
         """Drops an underpriced trip only when its total is known.
 
@@ -90,12 +105,15 @@ class CleaningRules:
         )
         return ~F.coalesce(removed, F.lit(False))
 
+    @lru_cache(maxsize=None)
     def passenger_range(self) -> Column:
         return F.col("passenger_count").between(self.min_passengers, self.max_passengers)
 
+    @lru_cache(maxsize=None)
     def minimum_duration(self) -> Column:
         return self.minutes() >= F.lit(self.min_minutes)
 
+    @lru_cache(maxsize=None)
     def known_codes(self) -> Column:
         """Codes the decode joins can resolve; the inner joins drop every other row."""
         return (
@@ -104,6 +122,7 @@ class CleaningRules:
             & F.col("trip_type").isin([i for i, _ in TRIP_TYPE_CODES])
         )
 
+    @lru_cache(maxsize=None)
     def stages(self) -> list[tuple[int, str, Column]]:
         """The cumulative cleaning stages: ``(stage, name, keep-predicate)``."""
         return [
@@ -117,11 +136,13 @@ class CleaningRules:
             (8, "known_codes", self.known_codes()),
         ]
 
+    @lru_cache(maxsize=None)
     def kept_after(self, stage: int) -> Column:
         """Rows that survive stages 1 to ``stage``; stage 0 keeps everything."""
         preds = [p for s, _, p in self.stages() if s <= stage]
         return reduce(lambda a, b: a & b, preds, F.lit(True))
 
+    @lru_cache(maxsize=None)
     def audit_rules(self) -> list[tuple[str, int, Column]]:
         """Audit rules: ``(rule, stage it is measured after, breaking-predicate)``."""
         return [

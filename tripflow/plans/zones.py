@@ -17,14 +17,14 @@ from tripflow.session import use_utc
 from tripflow.sources.tables import read_trips, zone_lookup_scan, zone_scan
 
 
+def reproject_zones(zones: DataFrame, projection: LambertConformalConic = ZONE_GRID) -> DataFrame:
+    """The zone table with every vertex converted to longitude (x) and latitude (y)."""
+    return zones.withColumn("geometry", reproject_geometry(F.col("geometry"), projection))
+
+
 def zone_area_layer(zones: DataFrame, projection: LambertConformalConic = ZONE_GRID) -> DataFrame:
     """One row per zone feature with its polygons in longitude and latitude."""
-    return zones.select(
-        "OBJECTID",
-        "LocationID",
-        "Shape_Area",
-        reproject_geometry(F.col("geometry"), projection).alias("geometry"),
-    )
+    return reproject_zones(zones, projection).select("OBJECTID", "LocationID", "Shape_Area", "geometry")
 
 
 def zone_pickup_counts(clean: DataFrame, lookup: DataFrame) -> DataFrame:
