@@ -142,3 +142,20 @@ def test_clean_stream_cleans_late_records_like_any_other(spark, late_first):
         _land([d], source)
         got = clean_trip_stream(spark, source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
     assert sorted(r.pu_month for r in got.collect()) == [1, 1, 3]
+
+
+def test_overwrite_replaces_only_an_earlier_table(spark):
+    from tripflow.sources.tables import parquet_overwrite
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    table = os.path.join(folder, "table")
+    parquet_overwrite(spark.range(5), table)
+    parquet_overwrite(spark.range(3), table)
+    assert spark.read.parquet(table).count() == 3
+    other = os.path.join(folder, "notes")
+    os.makedirs(other)
+    with open(os.path.join(other, "readme.txt"), "w") as out:
+        out.write("not a table")
+    with pytest.raises(FileExistsError):
+        parquet_overwrite(spark.range(3), other)
+    assert os.path.exists(os.path.join(other, "readme.txt"))

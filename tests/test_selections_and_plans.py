@@ -65,7 +65,7 @@ def test_monthly_orders_sum_to_selected_rows(clean):
 def test_batch_report_equals_one_selection_at_a_time(spark, mid_dir, clean):
     requests = read_selections(spark, mid_dir)
     batch = selection_monthly_report(clean, requests)
-    for r in requests.dropDuplicates(["request_id"]).limit(12).collect():
+    for r in requests.dropDuplicates(["request_id"]).collect():
         sel = Selection(tuple(r.vendors), None if r.payments is None else tuple(r.payments),
                         (r.passenger_low, r.passenger_high))
         one = sorted(map(tuple, monthly_report(clean, sel).collect()))

@@ -26,7 +26,7 @@ from tripflow.plans.cleaning import (
     clean_trips_flagged,
     write_clean_trips,
 )
-from tripflow.session import job_dir, use_utc
+from tripflow.session import job_dir, shared_dir, use_utc
 from tripflow.sources.tables import read_trips
 
 SCATTER_COLUMNS = ["trip_dur_minute", "trip_distance", "fare_amount", "vendor"]
@@ -84,7 +84,10 @@ def distance_time_points(
     come back whatever the partitioning.
     """
     rows = selection_filter(clean_with_id, selection).select("trip_id", *SCATTER_COLUMNS)
-    units = number_copies(rows)
+    # The sample counts its input before cutting it, so the numbered units are written once
+    # to the shared checkpoint folder instead of being recomputed, shuffle included.
+    shared_dir(rows.sparkSession)
+    units = number_copies(rows).checkpoint()
     sample = capped_sample(units, n, seed, ["trip_id", "copy"])
     return sample.select(*SCATTER_COLUMNS)
 

@@ -15,14 +15,42 @@ def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+_TABLE_ENTRIES = ("part-", "_SUCCESS", "_temporary", "_spark_metadata", "_committed_", "_started_", ".")
+
+
+def _holds_only_table_output(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is absent or holds nothing but files of an earlier table write
+    (data parts, commit markers, hidden checksum files, ``name=value`` partition folders)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return True
+    if not fs.getFileStatus(target).isDirectory():
+        return False
+    pending = [target]
+    while pending:
+        for status in fs.listStatus(pending.pop()):
+            name = status.getPath().getName()
+            if status.isDirectory() and "=" in name:
+                pending.append(status.getPath())
+            elif not name.startswith(_TABLE_ENTRIES):
+                return False
+    return True
+
+
 def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what was there.
+    """Write ``df`` as Parquet at ``path``, replacing an earlier table written there.
 
+    Only a folder that holds nothing but an earlier table's files is replaced; any other
+    content at ``path`` stops the write, so a mistyped path never loses unrelated files.
     Timestamps are written as INT64 microseconds so later range filters on them reach the
     Parquet row-group statistics.  A rerun after a failed write replaces the partial
     output, leaving exactly one complete copy.
     """
     spark = df.sparkSession
+    if not _holds_only_table_output(spark, path):
+        raise FileExistsError(f"{path} holds files that are not a table output; not replacing it")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     writer = df.write.mode("overwrite")
     if partition_by:

@@ -16,6 +16,7 @@ from tripflow.operators.aggregates import income_of
 from tripflow.operators.selection import DEFAULT_SELECTION, Selection, selection_filter
 from tripflow.plans.cleaning import clean_trips
 from tripflow.session import job_dir, table_path, use_utc
+from tripflow.sources.tables import parquet_overwrite
 from tripflow.streaming.sources import parquet_stream
 
 
@@ -67,7 +68,7 @@ def monthly_orders_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        parquet_overwrite(batch, output)
 
     query = (
         totals.writeStream.outputMode("complete")
