@@ -159,3 +159,15 @@ def test_overwrite_replaces_only_an_earlier_table(spark):
     with pytest.raises(FileExistsError):
         parquet_overwrite(spark.range(3), other)
     assert os.path.exists(os.path.join(other, "readme.txt"))
+
+
+def test_clean_table_partitioned_by_month_reads_back_whole(spark, sf_dir):
+    from tripflow.plans.cleaning import write_clean_trips
+
+    use_utc(spark)
+    clean = clean_trips(read_trips(spark, sf_dir))
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "clean")
+    back = write_clean_trips(clean, path, partition_by=["pu_year", "pu_month"])
+    assert back.columns == clean.columns
+    assert _rows(back) == _rows(clean)
+    assert any(name.startswith("pu_year=") for name in os.listdir(path))

@@ -101,10 +101,18 @@ def pickup_features(raw: DataFrame, year: int = 2020) -> DataFrame:
     )
 
 
-def write_clean_trips(clean: DataFrame, path: str) -> DataFrame:
-    """Write the clean table as Parquet at ``path`` (replacing it) and read it back."""
-    parquet_overwrite(clean, path)
-    return clean.sparkSession.read.parquet(path)
+def write_clean_trips(
+    clean: DataFrame, path: str, partition_by: Iterable[str] | None = None
+) -> DataFrame:
+    """Write the clean table as Parquet at ``path`` (replacing it) and read it back.
+
+    ``partition_by=("pu_year", "pu_month")`` lays the table out by pickup month, so reports
+    that filter on the month read only those folders.  Each task writes the months it
+    holds, with no shuffle; the table reads back with its columns in the original order.
+    """
+    parts = list(partition_by or [])
+    parquet_overwrite(clean, path, parts)
+    return clean.sparkSession.read.parquet(path).select(*clean.columns)
 
 
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
