@@ -9,6 +9,7 @@ against literal code tables.  There is no shuffle, so it scales with the scan.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,24 +44,33 @@ def clean_trips(
     ``avg_velocity`` and ``doubtful``.  The session time zone must be UTC.
     """
     keep = list(keep)
-    df = parse_timestamps(raw).where(rules.kept_after(8))
-    minutes = tc.trip_minutes(PICKUP, DROPOFF)
-    derived = {
+    df = parse_timestamps(raw).where(rules.kept_after(8)).withColumns(_derived_columns(rules))
+    if {"avg_velocity", "doubtful"} & set(keep):
+        df = df.withColumns(_speed_columns(rules))
+    df = decode_trip_type(decode_payment(decode_vendor(df)))
+    return df.select(*CLEAN_TRIP_COLUMNS, *keep)
+
+
+@lru_cache(maxsize=None)
+def _derived_columns(rules: CleaningRules) -> dict:
+    """Repaired charges, calendar parts and durations, built once per rule set."""
+    return {
         "fare_amount": rules.fare(),
         "total_amount": rules.total(),
         **tc.calendar_parts(PICKUP, "pu"),
         **tc.calendar_parts(DROPOFF, "do"),
         "trip_dur_second": tc.duration_seconds(PICKUP, DROPOFF),
-        "trip_dur_minute": minutes,
+        "trip_dur_minute": tc.trip_minutes(PICKUP, DROPOFF),
+    }
+
+
+@lru_cache(maxsize=None)
+def _speed_columns(rules: CleaningRules) -> dict:
+    velocity = tc.average_velocity("trip_distance", "trip_dur_minute")
+    return {
+        "avg_velocity": velocity,
+        "doubtful": tc.doubtful_flag(velocity, rules.slow_mph, rules.fast_mph),
     }
-    df = df.withColumns(derived)
-    if {"avg_velocity", "doubtful"} & set(keep):
-        velocity = tc.average_velocity("trip_distance", "trip_dur_minute")
-        df = df.withColumn("avg_velocity", velocity).withColumn(
-            "doubtful", tc.doubtful_flag("avg_velocity", rules.slow_mph, rules.fast_mph)
-        )
-    df = decode_trip_type(decode_payment(decode_vendor(df)))
-    return df.select(*CLEAN_TRIP_COLUMNS, *keep)
 
 
 def clean_trips_flagged(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

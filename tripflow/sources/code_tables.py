@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,11 +47,13 @@ def code_table(spark: SparkSession, pairs: list[tuple[int, str]], label: str) ->
     The rows are literals expanded inside the JVM, so no Python worker is started to
     serialise them.
     """
-    rows = [
-        F.struct(F.lit(int(i)).cast(T.LongType()).alias("id"), F.lit(str(v)).alias(label))
-        for i, v in pairs
-    ]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    return spark.range(1).select(_literal_rows(tuple((int(i), str(v)) for i, v in pairs), label))
+
+
+@lru_cache(maxsize=None)
+def _literal_rows(pairs: tuple[tuple[int, str], ...], label: str):
+    rows = [F.struct(F.lit(i).cast(T.LongType()).alias("id"), F.lit(v).alias(label)) for i, v in pairs]
+    return F.inline(F.array(*rows))
 
 
 def vendor_table(spark: SparkSession) -> DataFrame:
