@@ -53,8 +53,14 @@ def input_key(path: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Output folder of one job over one input folder, under the shared folder."""
-    return f"{shared_dir(spark)}/tripflow/{job}/{input_key(data_dir)}"
+    """Output folder of one job over one input folder, under the shared folder.
+
+    The library version is part of the path, so a new release never resumes a streaming
+    checkpoint or serves a table that an earlier release wrote.
+    """
+    from tripflow import __version__
+
+    return f"{shared_dir(spark)}/tripflow/{__version__}/{job}/{input_key(data_dir)}"
 
 
 def table_path(data_dir: str, name: str) -> str:
