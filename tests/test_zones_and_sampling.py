@@ -89,3 +89,23 @@ def test_scatter_sample_is_all_rows_when_few(spark, sf_dir):
     assert pts.count() == selection_filter(clean).count()
     small = distance_time_points(clean, n=100)
     assert small.count() == 100
+
+
+def test_draws_are_distinct_positions_in_chunks():
+    import pandas as pd
+
+    from tripflow.operators.sampling import draw_positions
+
+    batch = pd.DataFrame(
+        {"request_id": [-7, 3, 4], "cell_ids": [[0, 5], [1], []], "cell_rows": [[10, 30], [5], []]}
+    )
+    chunks = list(draw_positions(25, 42, rows_per_chunk=10)(iter([batch])))
+    out = pd.concat(chunks)
+    assert all(len(c) <= 35 for c in chunks) and len(chunks) >= 2
+    first = out[out.request_id == -7]
+    assert len(first) == 25 and len(set(zip(first.cell, first.pos))) == 25
+    assert first[first.cell == 0].pos.between(0, 9).all() and first[first.cell == 5].pos.between(0, 29).all()
+    assert sorted(out[out.request_id == 3].pos) == [0, 1, 2, 3, 4]
+    assert (out.request_id != 4).all()
+    again = pd.concat(draw_positions(25, 42)(iter([batch])))
+    assert sorted(map(tuple, again.values.tolist())) == sorted(map(tuple, out.values.tolist()))
