@@ -95,8 +95,10 @@ def normalize_requests(
         )
     else:
         payments = F.array_sort(known_p)
-    low = F.greatest(F.col("passenger_low"), F.lit(low_bound))
-    high = F.least(F.col("passenger_high"), F.lit(high_bound))
+    # A missing bound matches nothing, as a SQL range test with NULL would.
+    missing = F.col("passenger_low").isNull() | F.col("passenger_high").isNull()
+    low = F.when(missing, F.lit(high_bound + 1)).otherwise(F.greatest(F.col("passenger_low"), F.lit(low_bound)))
+    high = F.when(missing, F.lit(low_bound)).otherwise(F.least(F.col("passenger_high"), F.lit(high_bound)))
     reqs = reqs.select("request_id", vendors.alias("sel_vendors"), payments.alias("sel_payments"),
                        low.alias("sel_low"), high.alias("sel_high"))
     key = F.to_json(F.struct("sel_vendors", "sel_payments", "sel_low", "sel_high"))
