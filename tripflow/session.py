@@ -30,10 +30,13 @@ def shared_dir(spark: SparkSession) -> str:
     gets a fresh folder of its own; a cluster session must name one, because a folder on
     one machine's disk is invisible to the executors of the others.
     """
+    sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
+        if not sc.getCheckpointDir():
+            # Set on a running session: let DataFrame.checkpoint() use the same folder.
+            sc.setCheckpointDir(conf_dir.rstrip("/") + "/checkpoints")
         return conf_dir.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
