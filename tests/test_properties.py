@@ -43,3 +43,35 @@ def test_speed_and_flag(spark, pairs):
         v = m / (n / 60.0)
         assert math.isclose(r.v, v, rel_tol=1e-12, abs_tol=0.0)
         assert r.f == (1 if v < 3 or v > 100 else 0)
+
+
+_VENDORS = ["Creative Mobile Technologies, LLC", "VeriFone Inc", "VeriFone Inc."]
+_PAYMENTS = ["Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip", "cash"]
+
+selections = st.tuples(
+    st.lists(st.sampled_from(_VENDORS), max_size=4),
+    st.one_of(st.none(), st.lists(st.sampled_from(_PAYMENTS), max_size=7)),
+    st.integers(min_value=0, max_value=5),
+    st.integers(min_value=0, max_value=5),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(selections, min_size=1, max_size=12))
+def test_batch_selection_report_equals_filtering_each_selection(spark, small_clean, requests):
+    from pyspark.sql import functions as F
+
+    from tripflow.operators.selection import Selection
+    from tripflow.plans.reports import monthly_report
+    from tripflow.plans.selections import selection_monthly_report
+    from tripflow.sources.schemas import SELECTION_SCHEMA
+
+    rows = [(i, None, v, p, lo, hi, None, None) for i, (v, p, lo, hi) in enumerate(requests)]
+    batch = selection_monthly_report(small_clean, spark.createDataFrame(rows, SELECTION_SCHEMA))
+    got = {}
+    for r in batch.collect():
+        got.setdefault(r.request_id, []).append((r.pu_month, r.num_orders, round(r.income, 6), r.order_per_month))
+    for i, (v, p, lo, hi) in enumerate(requests):
+        one = monthly_report(small_clean, Selection(tuple(v), None if p is None else tuple(p), (lo, hi)))
+        want = sorted((r[0], r[1], round(r[2], 6), r[3]) for r in one.where(F.col("order_per_month") > 0).collect())
+        assert sorted(got.get(i, [])) == want
