@@ -171,3 +171,52 @@ def test_clean_table_partitioned_by_month_reads_back_whole(spark, sf_dir):
     assert back.columns == clean.columns
     assert _rows(back) == _rows(clean)
     assert any(name.startswith("pu_year=") for name in os.listdir(path))
+
+
+def test_selection_stream_answers_each_request_once(spark, sf_dir):
+    from tripflow.plans.selections import selection_monthly_report
+    from tripflow.sources.tables import read_selections
+    from tripflow.streaming.selections import selection_report_stream, write_selection_answers
+
+    use_utc(spark)
+    work = tempfile.mkdtemp(prefix="run-")
+    clean = clean_trips(read_trips(spark, sf_dir))
+    requests = read_selections(spark, sf_dir)
+    answers = write_selection_answers(clean, os.path.join(work, "answers"))
+    first = requests.where(F.col("request_id") % 2 == 0)
+    # The second delivery repeats the first delivery's requests, as a resubmission would.
+    second = requests.where(F.col("request_id") % 2 == 1).unionByName(first)
+    source = os.path.join(work, "source")
+    args = (answers, source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    for i, part in enumerate([first, second]):
+        d = os.path.join(work, f"d{i}")
+        part.coalesce(1).write.parquet(d)
+        _land([d], source)
+        got = selection_report_stream(spark, *args)
+    assert _rows(got) == _rows(selection_monthly_report(clean, requests))
+
+
+def test_selection_stream_with_lateness_drops_requests_behind_the_watermark(spark):
+    from datetime import datetime, timezone
+
+    from tripflow.sources.schemas import SELECTION_SCHEMA
+    from tripflow.streaming.selections import selection_report_stream, write_selection_answers
+
+    use_utc(spark)
+    work = tempfile.mkdtemp(prefix="run-")
+    clean = clean_trips(raw_frame(spark, [raw_trip(1), raw_trip(2, passenger_count=2)]))
+    answers = write_selection_answers(clean, os.path.join(work, "answers"))
+    vendors = ["VeriFone Inc"]
+
+    def request(rid, day):
+        return (rid, datetime(2021, 1, day, tzinfo=timezone.utc), vendors, None, 1, 2, None, None)
+
+    source = os.path.join(work, "source")
+    args = (answers, source, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    # Made-up requests: the second delivery holds one request from long before the first.
+    for i, rows in enumerate([[request(1, 20), request(2, 21)], [request(3, 2), request(2, 21)]]):
+        d = os.path.join(work, f"d{i}")
+        spark.createDataFrame(rows, SELECTION_SCHEMA).coalesce(1).write.parquet(d)
+        _land([d], source)
+        got = selection_report_stream(spark, *args, lateness="7 days")
+    assert sorted(r.request_id for r in got.collect()) == [1, 2]

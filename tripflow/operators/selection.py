@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,27 +66,20 @@ def selection_any_payment(df: DataFrame, selection: Selection = DEFAULT_SELECTIO
 MAX_SELECTIONS = 4 * 64 * 11
 
 
-def normalize_requests(
+def canonical_selection(
     requests: DataFrame,
     vendor_labels: list[str],
     payment_labels: list[str],
     passengers: tuple[int, int] = (1, 4),
     with_payment: bool = True,
 ) -> DataFrame:
-    """One row per distinct ``request_id`` with its selection reduced to a canonical key.
+    """Add a request's selection reduced to canonical form, row by row.
 
     Adds ``sel_vendors``, ``sel_payments`` (sorted, known labels only; a NULL payment list
     means every payment), ``sel_low``, ``sel_high`` (clipped to the passenger range) and
-    ``sel``, a text key of the four.  Repeated rows of one request collapse with a partial
-    aggregation, so a request resubmitted very often is reduced before the shuffle.
+    ``sel``, a text key of the four.  Works on batch and streaming DataFrames alike.
     """
     low_bound, high_bound = passengers
-    reqs = requests.groupBy("request_id").agg(
-        F.first("vendors").alias("vendors"),
-        F.first("payments").alias("payments"),
-        F.first("passenger_low").alias("passenger_low"),
-        F.first("passenger_high").alias("passenger_high"),
-    )
     known_v = F.array(*[F.lit(v) for v in vendor_labels])
     known_p = F.array(*[F.lit(p) for p in payment_labels])
     vendors = F.array_sort(F.array_intersect(F.coalesce(F.col("vendors"), F.array().cast("array<string>")), known_v))
@@ -99,12 +93,63 @@ def normalize_requests(
     missing = F.col("passenger_low").isNull() | F.col("passenger_high").isNull()
     low = F.when(missing, F.lit(high_bound + 1)).otherwise(F.greatest(F.col("passenger_low"), F.lit(low_bound)))
     high = F.when(missing, F.lit(low_bound)).otherwise(F.least(F.col("passenger_high"), F.lit(high_bound)))
-    reqs = reqs.select("request_id", vendors.alias("sel_vendors"), payments.alias("sel_payments"),
-                       low.alias("sel_low"), high.alias("sel_high"))
+    reqs = requests.select("request_id", vendors.alias("sel_vendors"), payments.alias("sel_payments"),
+                           low.alias("sel_low"), high.alias("sel_high"))
     key = F.to_json(F.struct("sel_vendors", "sel_payments", "sel_low", "sel_high"))
     return reqs.withColumn("sel", key)
 
 
+def normalize_requests(
+    requests: DataFrame,
+    vendor_labels: list[str],
+    payment_labels: list[str],
+    passengers: tuple[int, int] = (1, 4),
+    with_payment: bool = True,
+) -> DataFrame:
+    """One row per distinct ``request_id`` with its canonical selection (see
+    ``canonical_selection``).  Repeated rows of one request collapse with a partial
+    aggregation, so a request resubmitted very often is reduced before the shuffle."""
+    reqs = requests.groupBy("request_id").agg(
+        F.first("vendors").alias("vendors"),
+        F.first("payments").alias("payments"),
+        F.first("passenger_low").alias("passenger_low"),
+        F.first("passenger_high").alias("passenger_high"),
+    )
+    return canonical_selection(reqs, vendor_labels, payment_labels, passengers, with_payment)
+
+
+def all_selections(
+    spark,
+    vendor_labels: list[str],
+    payment_labels: list[str],
+    passengers: tuple[int, int] = (1, 4),
+) -> DataFrame:
+    """Every canonical selection that can match a row: each non-empty vendor set, each
+    non-empty payment set and each passenger range (at most MAX_SELECTIONS rows)."""
+
+    def subsets(labels: list[str]) -> list[list[str]]:
+        return [list(c) for k in range(1, len(labels) + 1) for c in combinations(labels, k)]
+
+    def literal_lists(lists: list[list[str]]):
+        return F.array(*[F.array(*[F.lit(x) for x in item]) for item in lists])
+
+    low_bound, high_bound = passengers
+    ranges = [(lo, hi) for lo in range(low_bound, high_bound + 1) for hi in range(lo, high_bound + 1)]
+    raw = (
+        spark.range(1)
+        .select(F.explode(literal_lists(subsets(vendor_labels))).alias("vendors"))
+        .select("vendors", F.explode(literal_lists(subsets(payment_labels))).alias("payments"))
+        .select(
+            "vendors",
+            "payments",
+            F.inline(F.array(*[F.struct(F.lit(lo).alias("passenger_low"), F.lit(hi).alias("passenger_high"))
+                               for lo, hi in ranges])),
+        )
+        .withColumn("request_id", F.lit(None).cast("long"))
+    )
+    return canonical_selection(raw, vendor_labels, payment_labels, passengers).drop("request_id")
+
+
 def selection_cells(selections: DataFrame) -> DataFrame:
     """Each distinct selection key exploded to the ``(vendor, payment, passenger_count)``
     cells it matches; an empty selection yields no cells."""
