@@ -99,13 +99,3 @@ def assert_same_rows(df, con, sql: str, rel: float = 1e-9):
             else:
                 assert a == b, (g, w)
 
-
-@pytest.fixture(scope="session")
-def small_clean(spark, sf_dir):
-    """The clean table of the smallest scale, kept in memory for repeated property checks."""
-    from tripflow.plans.cleaning import clean_trips
-    from tripflow.session import use_utc
-    from tripflow.sources.tables import read_trips
-
-    use_utc(spark)
-    return clean_trips(read_trips(spark, sf_dir)).cache()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -45,6 +46,20 @@ def test_speed_and_flag(spark, pairs):
         assert r.f == (1 if v < 3 or v > 100 else 0)
 
 
+@pytest.fixture(scope="module")
+def small_clean(spark, sf_dir):
+    """The clean table of the smallest scale, cached for the repeated checks of this module
+    and released afterwards so other tests plan against the files."""
+    from tripflow.plans.cleaning import clean_trips
+    from tripflow.session import use_utc
+    from tripflow.sources.tables import read_trips
+
+    use_utc(spark)
+    clean = clean_trips(read_trips(spark, sf_dir)).cache()
+    yield clean
+    clean.unpersist()
+
+
 _VENDORS = ["Creative Mobile Technologies, LLC", "VeriFone Inc", "VeriFone Inc."]
 _PAYMENTS = ["Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip", "cash"]
 
