@@ -118,7 +118,7 @@ def test_feed_ingest_one_delivery_at_a_time(spark, sf_dir):
         d = os.path.join(work, "deliveries", name)
         lines.where(F.col("file_name") == name).coalesce(1).write.parquet(d)
         dirs.append(d)
-    args = (landing, os.path.join(work, "staged"), os.path.join(work, "quarantine"), os.path.join(work, "ckpt"))
+    args = (landing, os.path.join(work, "staged"), os.path.join(work, "ckpt"))
     half = len(dirs) // 2
     _land(dirs[:half], landing)
     ingest_feed(spark, *args)
@@ -126,6 +126,10 @@ def test_feed_ingest_one_delivery_at_a_time(spark, sf_dir):
     ingest_feed(spark, *args)
     final = ingest_feed(spark, *args)
     assert _rows(final) == _rows(staged_trips(lines))
+    from tripflow.plans.staging import quarantined_lines
+    from tripflow.streaming.feed_ingest import read_quarantine
+
+    assert _rows(read_quarantine(spark, args[1])) == _rows(quarantined_lines(lines))
 
 
 @pytest.mark.parametrize("late_first", [True, False])
