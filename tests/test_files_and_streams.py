@@ -224,3 +224,12 @@ def test_selection_stream_with_lateness_drops_requests_behind_the_watermark(spar
         _land([d], source)
         got = selection_report_stream(spark, *args, lateness="7 days")
     assert sorted(r.request_id for r in got.collect()) == [1, 2]
+
+
+def test_csv_scan_can_infer_types(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    _write_csv(os.path.join(folder, "cab_trips_2020-05.csv"), [raw_trip(1, pickup="2020-05-01 08:00:00")])
+    df = csv_glob_scan(spark, os.path.join(folder, "*2020*.csv"), schema=None)
+    types = dict(df.dtypes)
+    assert types["VendorID"] == "int" and types["fare_amount"] == "double"
+    assert df.count() == 1
