@@ -51,11 +51,19 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None =
     spark = df.sparkSession
     if not _holds_only_table_output(spark, path):
         raise FileExistsError(f"{path} holds files that are not a table output; not replacing it")
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    key = "spark.sql.parquet.outputTimestampType"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
