@@ -233,3 +233,16 @@ def test_csv_scan_can_infer_types(spark):
     types = dict(df.dtypes)
     assert types["VendorID"] == "int" and types["fare_amount"] == "double"
     assert df.count() == 1
+
+
+def test_csv_scan_ignores_an_extra_trailing_column(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    path = os.path.join(folder, "cab_trips_2020-12.csv")
+    _write_csv(path, [raw_trip(1, pickup="2020-12-01 08:00:00")])
+    with open(path) as src:
+        header, row = src.read().splitlines()
+    with open(path, "w") as out:
+        out.write(header + ",airport_fee\n" + row + ",\n")
+    df = csv_glob_scan(spark, os.path.join(folder, "*2020*.csv"))
+    got = df.first()
+    assert df.count() == 1 and got.VendorID == 2 and got.congestion_surcharge == 0.0

@@ -12,17 +12,20 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def csv_glob_scan(spark: SparkSession, glob: str, schema: T.StructType | None = STAGED_TRIP_SCHEMA) -> DataFrame:
-    """Every CSV file matching ``glob`` as one table, header line skipped.
+    """Every CSV file matching ``glob`` as one table, each file's header line skipped.
 
     With a schema (the default: the twenty trip columns) no inference pass over the data
-    is made and the files are split across tasks by size.  ``schema=None`` infers types
-    from the data instead, which costs an extra full read.
+    is made, the files are split across tasks by size, and columns are taken by position:
+    extra trailing columns (such as a late-added fee column) are ignored and a value that
+    does not parse becomes NULL.  Files whose headers may be reordered, repeated or dirty
+    go through the line-validating feed staging instead.  ``schema=None`` infers types
+    from the data, which costs an extra full read.
     """
     reader = spark.read.option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
-        reader = reader.schema(schema).option("enforceSchema", False)
+        reader = reader.schema(schema)
     return reader.csv(glob)
 
 
