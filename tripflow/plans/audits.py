@@ -17,7 +17,7 @@ from tripflow.operators.sampling import preview
 from tripflow.plans.cleaning import RAW_TRIPS_PREPARED_SQL, kept_after_sql, parse_timestamps
 from tripflow.session import use_utc
 from tripflow.sources.code_tables import PAYMENT_CODES, RATE_CODES, TRIP_TYPE_CODES, VENDOR_CODES
-from tripflow.sources.schemas import RAW_TRIP_COLUMNS
+from tripflow.sources.schemas import CLEAN_TRIP_COLUMNS, RAW_TRIP_COLUMNS
 from tripflow.sources.tables import read_trips
 
 
@@ -231,7 +231,8 @@ def table_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("raw_rows"), F.count_if(DEFAULT_RULES.kept_after(8)).alias("clean_rows")
     )
     return wide.selectExpr(
-        f"stack(2, 'raw', raw_rows, {len(RAW_TRIP_COLUMNS)}, 'clean', clean_rows, 22) AS (stage, rows, columns)"
+        f"stack(2, 'raw', raw_rows, {len(raw.columns)}, 'clean', clean_rows, {len(CLEAN_TRIP_COLUMNS)}) "
+        "AS (stage, rows, columns)"
     ).select("stage", F.col("rows").cast("bigint"), F.col("columns").cast("int"))
 
 
