@@ -246,3 +246,17 @@ def test_csv_scan_ignores_an_extra_trailing_column(spark):
     df = csv_glob_scan(spark, os.path.join(folder, "*2020*.csv"))
     got = df.first()
     assert df.count() == 1 and got.VendorID == 2 and got.congestion_surcharge == 0.0
+
+
+def test_month_partitioned_clean_table_prunes_months(spark, sf_dir):
+    import contextlib
+    import io
+
+    from tripflow.plans.cleaning import clean_trips_by_month_job
+
+    table = clean_trips_by_month_job(spark, sf_dir)
+    assert _rows(table) == _rows(clean_trips(read_trips(spark, sf_dir)))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        table.where((F.col("pu_year") == 2020) & (F.col("pu_month") == 3)).explain("formatted")
+    assert "PartitionFilters: [isnotnull(pu_year" in out.getvalue()

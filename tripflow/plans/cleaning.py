@@ -170,6 +170,18 @@ def clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_clean_trips(clean, job_dir(spark, "clean_trips", data_dir))
 
 
+def clean_trips_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table written partitioned by pickup year and month, read back whole.
+
+    Reports that filter on the month then read only the matching folders.
+    """
+    use_utc(spark)
+    clean = clean_trips(read_trips(spark, data_dir))
+    return write_clean_trips(
+        clean, job_dir(spark, "clean_trips_by_month", data_dir), partition_by=("pu_year", "pu_month")
+    )
+
+
 def clean_trips_flagged_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return clean_trips_flagged(read_trips(spark, data_dir))
