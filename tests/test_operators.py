@@ -150,3 +150,16 @@ def test_profiling_operators(raw):
     assert counts == {"no_vendor": 1}
     assert ids(profiling.rule_violations(raw, DEFAULT_RULES.passenger_range() == F.lit(False))) == [5]
     assert [r.trip_id for r in preview(raw, 2, order_by=["trip_id"]).collect()] == [1, 2]
+
+
+def test_code_tables_hold_the_labels(spark):
+    from tripflow.sources.code_tables import payment_table, trip_type_table, vendor_table
+
+    assert sorted(tuple(r) for r in vendor_table(spark).collect()) == [
+        (1, "Creative Mobile Technologies, LLC"),
+        (2, "VeriFone Inc"),
+    ]
+    assert [r.payment for r in payment_table(spark).orderBy("id").collect()] == [
+        "Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip",
+    ]
+    assert sorted(tuple(r) for r in trip_type_table(spark).collect()) == [(1, "Street-hail"), (2, "Dispatch")]
