@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions import trip_columns as tc
 from tripflow.operators.aggregates import income_of
 from tripflow.operators.selection import DEFAULT_SELECTION, Selection, selection_filter
 from tripflow.plans.cleaning import clean_trips
@@ -87,6 +88,7 @@ def watermarked_monthly_counts(
     output: str,
     checkpoint: str,
     lateness: str = "59 days",
+    year: int = 2020,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Monthly raw trip counts by pickup month, final once the event-time watermark passes.
@@ -97,10 +99,19 @@ def watermarked_monthly_counts(
     about one month late are counted.  A month's count is written once, when it closes, and
     records for a closed month are dropped as too late.  Months still open when the input
     ends are not written.
+
+    Only pickups from the year before ``year`` to the year after are counted: one record
+    stamped years ahead (the feed has a few) would otherwise move the watermark past every
+    real month and drop all later records.  The audits list such records.
     """
     use_utc(spark)
     raw = parquet_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    months = raw.select(F.date_trunc("month", F.col("lpep_pickup_datetime")).alias("month_start"))
+    plausible = (F.col("lpep_pickup_datetime") >= tc.year_start(year - 1)) & (
+        F.col("lpep_pickup_datetime") < tc.year_start(year + 2)
+    )
+    months = raw.where(plausible).select(
+        F.date_trunc("month", F.col("lpep_pickup_datetime")).alias("month_start")
+    )
     counts = (
         months.withWatermark("month_start", lateness)
         .groupBy("month_start")
