@@ -241,7 +241,9 @@ def trip_summary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_trip_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.summary_stats(_raw(spark, data_dir), exclude=["trip_id"], exact=False)
+    """Quartiles from sketches with rank error at most n / 1000, a tenth of the 1% a quick
+    profile needs; a smaller sketch is cheaper to update and merge."""
+    return profiling.summary_stats(_raw(spark, data_dir), exclude=["trip_id"], exact=False, accuracy=1_000)
 
 
 def column_null_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
