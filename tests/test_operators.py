@@ -163,3 +163,23 @@ def test_code_tables_hold_the_labels(spark):
         "Credit card", "Cash", "No charge", "Dispute", "Unknown", "Voided trip",
     ]
     assert sorted(tuple(r) for r in trip_type_table(spark).collect()) == [(1, "Street-hail"), (2, "Dispatch")]
+
+
+def test_broadcast_only_after_a_size_check(spark):
+    import contextlib
+    import io
+
+    from tripflow.operators.decode import broadcast_if_small
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            spark.range(1000).join(df, "id").explain()
+        return out.getvalue()
+
+    assert "BroadcastHashJoin" in plan(broadcast_if_small(spark.range(10), max_rows=10))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan(broadcast_if_small(spark.range(11), max_rows=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

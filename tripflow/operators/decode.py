@@ -51,3 +51,14 @@ def anti_join_exclude(df: DataFrame, bad: DataFrame, keys: list[str]) -> DataFra
     A NULL in any key never matches, so such a row is always kept.
     """
     return df.join(bad.select(*keys).distinct(), keys, "left_anti")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The rows are counted first (reading at most ``max_rows + 1``); a larger table is
+    returned without the hint, so the planner joins it by shuffling instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
