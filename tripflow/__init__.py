@@ -6,4 +6,4 @@ partial aggregation.  Jobs that read a data folder take ``(spark, data_dir)`` an
 a DataFrame; they never collect trip rows to the Python process.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
