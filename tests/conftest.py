@@ -23,6 +23,15 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def scale_dir(name: str) -> str:
+    """A folder of tables under the test data root; tests on a folder that is not there
+    are skipped (the extra folder of odd rows is optional)."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under the test data root")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tripflow-tests-")

@@ -3,12 +3,10 @@ underpriced-trip filter with the anti join it replaces."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from conftest import scale_dir
 from trip_rows import raw_frame, raw_trip
 from tripflow.operators.decode import anti_join_exclude
 from tripflow.operators.filters import underpriced_trips
@@ -122,7 +120,7 @@ def test_pickup_features_keeps_negative_and_vendorless(spark, boundary):
 def test_anti_join_equals_filter(spark, scale):
     """The anti join against underpriced rows removes exactly the rows the rule removes."""
     use_utc(spark)
-    raw = parse_timestamps(read_trips(spark, os.path.join(data_root(), scale)))
+    raw = parse_timestamps(read_trips(spark, scale_dir(scale)))
     before = raw.where(DEFAULT_RULES.kept_after(4)).withColumns(
         {"fare_amount": F.abs("fare_amount"), "total_amount": F.abs("total_amount")}
     )

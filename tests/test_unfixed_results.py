@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, duck
+from conftest import duck, scale_dir
 from trip_rows import raw_frame, raw_trip
 from tripflow.plans import audits, reports
 from tripflow.plans.cleaning import CLEAN_TRIPS_WITH_ID_SQL
@@ -20,7 +20,7 @@ from tripflow.streaming.trips import watermarked_monthly_counts
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    return os.path.join(data_root(), request.param)
+    return scale_dir(request.param)
 
 
 def _ranks_ok(values: list[float], q: float, p: float) -> bool:
