@@ -123,3 +123,9 @@ def starts_within(firsts: np.ndarray, length: int, count: int) -> np.ndarray:
     one text; ``firsts`` are the texts' first word numbers."""
     left = np.repeat(firsts[1:], np.diff(firsts))[:count] - np.arange(count)
     return left >= length
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start .. start + length - 1`` of every run, one run after another."""
+    offsets = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - offsets, lengths)
