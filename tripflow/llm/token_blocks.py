@@ -21,8 +21,10 @@ consecutive ids go to different lanes, which numpy codes side by side.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -46,20 +48,37 @@ _LOW = np.uint64(1 << 31)
 _WORD_BITS = np.uint64(32)
 
 
+# A comma or full stop that closes a word, seen apart from it.
+_CLOSING = re.compile(r"(?<=[a-z0-9à-öø-ÿ])[,.](?=[ \n])")
+
+
+def _words(text: str) -> list[str]:
+    """Pieces of a text that the tokenizer encodes alike alone and in the text.  It lower-cases
+    letters and parts words from punctuation itself; doing so first leaves fewer different
+    pieces.  A text that may spell out special tokens keeps its case."""
+    if "<|" not in text:
+        text = text.encode().lower().decode()  # bytes lower-case A-Z alone
+    return _CLOSING.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+
+
 class WordTokenizer:
-    """Encodes texts with a tokenizer whose tokens never cross white space, so each distinct
-    word is encoded once and looked up from then on."""
+    """Encodes texts with a tokenizer that ignores A-Z case and whose tokens cross neither
+    white space nor the edge between a word and punctuation, so each distinct word is encoded
+    once and looked up from then on."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Keep the words met first, which are the frequent ones."""
+        self.numbers = dict(islice(self.numbers.items(), _KNOWN_WORDS // 2))
+        self.bounds = self.bounds[: len(self.numbers) + 1]
+        self.ids = self.ids[: self.bounds[-1]]
+
     def _learn(self, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
         ends = self.bounds[-1] + np.cumsum([len(x) for x in found])
         self.bounds = np.concatenate([self.bounds, ends])
@@ -67,7 +86,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``end_id``, and their numbers."""
-        split = [(x or "").replace("\n", " ").split(" ") for x in texts]
+        split = [_words(x or "") for x in texts]
         words = [x for own in split for x in own]
         if len(self.numbers) > _KNOWN_WORDS:
             self._forget()
@@ -90,17 +109,19 @@ def _word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_ids(text: Column, tokenizer_path: str, end_id: int = END_ID) -> Column:
-    """Each text's ids as little-endian unsigned 32-bit numbers; NULL counts as empty."""
+def token_ids(text: Column, tokenizer_path: str, end_id: int = END_ID, kind: str = "<u4") -> Column:
+    """Each text's ids as little-endian unsigned numbers of 32 bits, or of 16 bits with the
+    ``kind`` ``<u2``; NULL counts as empty."""
+    width = np.dtype(kind).itemsize
     @F.arrow_udf("binary")
     def encode(column: pa.Array) -> pa.Array:
         tokenizer = _word_tokenizer(tokenizer_path)
         result: list[bytes] = []
         for piece in ta.pieces(column):
             ids, sizes = tokenizer.encode(piece.to_pylist(), end_id)
-            ends = np.cumsum(sizes) * 4
-            joined = ids.astype("<u4").tobytes()
-            result += [joined[b - n * 4 : b] for b, n in zip(ends.tolist(), sizes.tolist())]
+            ends = np.cumsum(sizes) * width
+            joined = ids.astype(kind).tobytes()
+            result += [joined[b - n * width : b] for b, n in zip(ends.tolist(), sizes.tolist())]
         return pa.array(result, pa.binary())
 
     return encode(text)
@@ -163,24 +184,31 @@ def table_shares(counts: np.ndarray) -> np.ndarray:
     return shares
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        data, _ = ta.text_bytes(batch["ids"])
-        own = np.bincount(np.frombuffer(data.tobytes(), "<u4"), minlength=len(counts))
-        own[: len(counts)] += counts
-        counts = own
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"token": seen, "n": counts[seen]})
+def _count_tokens(kind: str):
+    """A function for mapInArrow from ``ids`` to how often each occurs in the partition."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            data, _ = ta.text_bytes(batch["ids"])
+            own = np.bincount(data.view(kind), minlength=len(counts))
+            own[: len(counts)] += counts
+            counts = own
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"token": seen, "n": counts[seen]})
+
+    return count
 
 
-def _code_blocks(coder: Coder, block_tokens: int):
+def _code_blocks(coder: Coder, block_tokens: int, kind: str):
     """A function for mapInArrow from sorted ``doc_id, ids`` to blocks."""
 
+    width = np.dtype(kind).itemsize
+
     def block(part: int, first: int, docs: list[int | None], ids: list[bytes]) -> dict:
-        joined = b"".join(ids)
-        states, words = coder.encode(np.frombuffer(joined, "<u4"))
-        sizes = [len(x) // 4 for x in ids]
+        joined = np.frombuffer(b"".join(ids), kind).astype("<u4")
+        states, words = coder.encode(joined)
+        sizes = [len(x) // width for x in ids]
         return {"part": part, "first_token": first, "doc_ids": docs, "doc_tokens": sizes, "states": states, "words": words, "checksum": crc32(joined)}
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,12 +217,12 @@ def _code_blocks(coder: Coder, block_tokens: int):
         ids: list[bytes] = []
         for batch in batches:
             for doc, own in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
-                if docs and size + len(own) // 4 > block_tokens:
+                if docs and size + len(own) // width > block_tokens:
                     yield pa.RecordBatch.from_pylist([block(part, first, docs, ids)], _BLOCK_TYPE)
                     first, size, docs, ids = first + size, 0, [], []
                 docs.append(doc)
                 ids.append(own)
-                size += len(own) // 4
+                size += len(own) // width
         if docs:
             yield pa.RecordBatch.from_pylist([block(part, first, docs, ids)], _BLOCK_TYPE)
 
@@ -219,15 +247,16 @@ def write_tokens(
     spark = docs.sparkSession
     bounded_batches(spark)
     keys = [F.col(x).alias(f"order_{k}") for k, x in enumerate(order)]
-    ids = stored(docs.select("doc_id", *keys, token_ids(F.col("text"), tokenizer_path, end_id).alias("ids")))
-    counts = ids.select("ids").mapInArrow(_count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    kind = "<u2" if max(Tokenizer.from_file(tokenizer_path).get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+    ids = stored(docs.select("doc_id", *keys, token_ids(F.col("text"), tokenizer_path, end_id, kind).alias("ids")))
+    counts = ids.select("ids").mapInArrow(_count_tokens(kind), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     tokens = counts["token"].to_numpy()
     rank = np.argsort(tokens)
     tokens, shares = tokens[rank], table_shares(counts["n"].to_numpy()[rank])
     spark.createDataFrame(pa.table({"token": tokens, "share": shares}), "token long, share long").coalesce(1).write.parquet(f"{path}/frequencies")
     sort_keys = [f"order_{k}" for k in range(len(order))]
     in_order = ids.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys).select("doc_id", "ids")
-    in_order.mapInArrow(_code_blocks(Coder(tokens, shares), BLOCK_TOKENS), _BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    in_order.mapInArrow(_code_blocks(Coder(tokens, shares), BLOCK_TOKENS, kind), _BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
     size = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
     parts = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum(size).alias("n"))
     before = F.sum("n").over(W.orderBy("part").rowsBetween(W.unboundedPreceding, W.currentRow)) - F.col("n")
