@@ -4,7 +4,8 @@ A window of WINDOW consecutive words is a repeat if the same words also occur in
 with a smaller id.  All words that a repeat covers are removed.
 
 Windows are dealt to shards by content (see ``anchors``), each word as one byte of its hash: a
-window of different words is thus compared by 104 bits.  Each shard indexes its distinct segments and looks up all
+window of different words is thus compared by 104 bits.  As two windows may differ in one word
+only, each also carries 16 bits of a hash of all its words.  Each shard indexes its distinct segments and looks up all
 their windows by backward search.  The range of matching suffixes tells the smallest document
 that has the window.  Within a task, equal segments are combined before they move, so a passage
 that very many documents share is not one shard's burden.
@@ -28,8 +29,9 @@ from tripflow.sources.tables import read_table
 WINDOW = 13
 _GRAM = 5
 _MOST_WINDOWS = WINDOW - _GRAM + 1  # in a segment
-_WIDTH = 24  # bytes kept for a segment's words, at most WINDOW + _MOST_WINDOWS - 1 = 21 of them
-_SEGMENT = np.dtype([("doc", "<i8"), ("first", "<i4"), ("windows", "u1"), ("anchor", "u1"), ("words", "u1", _WIDTH)])
+_MOST_WORDS = WINDOW + _MOST_WINDOWS - 1
+_WIDTH = 40  # bytes of a segment's content: one for each word, two for each window, filled up
+_SEGMENT = np.dtype([("doc", "<i8"), ("first", "<i4"), ("windows", "u1"), ("anchor", "u1"), ("content", "u1", _WIDTH)])
 _SETTLED = np.dtype([("doc", "<i8"), ("first", "<i4"), ("windows", "u1")])
 
 
@@ -46,17 +48,21 @@ def _segments(texts: pa.Array, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     result["doc"], result["first"], result["windows"], result["anchor"] = docs[text], first - firsts[text], windows, anchor - first
     # One byte of each word's hash, never zero, which fills up the rest.  Which byte depends on
     # the distance to the anchor, so a word repeated over and over shows its whole hash.
-    width = np.arange(_WIDTH)
-    hashes = np.concatenate([hashes, np.zeros(_WIDTH, np.uint64)])[first[:, None] + width]
+    width = np.arange(_MOST_WORDS)
+    checks = np.concatenate([ta.shingle_hashes(hashes, WINDOW) >> np.uint64(48), np.zeros(_MOST_WINDOWS, np.uint64)])
+    hashes = np.concatenate([hashes, np.zeros(_MOST_WORDS, np.uint64)])[first[:, None] + width]
     shift = (width - (anchor - first)[:, None]) % 8 * 8
     symbols = np.maximum(1, hashes >> shift.astype(np.uint64) & np.uint64(255))
-    result["words"] = symbols * (width < (windows + WINDOW - 1)[:, None])
+    result["content"][:, :_MOST_WORDS] = symbols * (width < (windows + WINDOW - 1)[:, None])
+    number = np.arange(_MOST_WINDOWS)
+    checks = (checks[first[:, None] + number] * (number < windows[:, None])).astype("<u2")
+    result["content"][:, _MOST_WORDS : _MOST_WORDS + 2 * _MOST_WINDOWS] = checks.view(np.uint8)
     return result, grams[anchor]
 
 
-def _sorted_by_words(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the segments by words, then document, and where new words begin in it."""
-    keys = np.ascontiguousarray(rows["words"]).view("<u8")
+def _sorted_by_content(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the segments by content, then document, and where new content begins in it."""
+    keys = np.ascontiguousarray(rows["content"]).view("<u8")
     order = np.lexsort((rows["doc"], *keys.T))
     keys = keys[order]
     return order, np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)])[: len(rows)]
@@ -74,7 +80,7 @@ def _deal(shards: int):
             if not sum(len(x[0]) for x in found):
                 continue
             rows, grams = (np.concatenate(x) for x in zip(*found))
-            order, new = _sorted_by_words(rows)
+            order, new = _sorted_by_content(rows)
             rows, shard = rows[order], (grams[order] % np.uint64(shards)).astype(np.int64)
             # Where an earlier document here has the same segment, all windows are repeats.
             settled = rows["doc"] > rows["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
@@ -99,17 +105,17 @@ def _deal(shards: int):
 def _repeated_windows(rows: np.ndarray) -> np.ndarray:
     """For each segment, as bits, which of its windows an earlier document has."""
     result = np.zeros(len(rows), np.int32)
-    gram = np.take_along_axis(rows["words"], rows["anchor"].astype(np.int64)[:, None] + np.arange(8), axis=1)
+    gram = np.take_along_axis(rows["content"], rows["anchor"].astype(np.int64)[:, None] + np.arange(8), axis=1)
     gram[:, _GRAM:] = 0
     _, inverse, counts = np.unique(gram.view("<u8").ravel(), return_inverse=True, return_counts=True)
     shared = np.flatnonzero(counts[inverse] > 1)  # other anchors occur once, and so do their windows
     if not len(shared):
         return result
-    order, new = _sorted_by_words(rows[shared])
+    order, new = _sorted_by_content(rows[shared])
     shared = shared[order]
     own = np.cumsum(new) - 1
-    distinct, earliest = rows["words"][shared[new]], rows["doc"][shared[new]]
-    text = distinct.ravel()
+    distinct, earliest = rows["content"][shared[new]], rows["doc"][shared[new]]
+    text = np.pad(distinct[:, :_MOST_WORDS], ((0, 0), (0, 1))).ravel()  # a zero ends each segment
     index = FmIndex(text)
     counts = rows["windows"][shared[new]].astype(np.int64)
     segment = np.repeat(np.arange(len(distinct)), counts)
@@ -117,12 +123,14 @@ def _repeated_windows(rows: np.ndarray) -> np.ndarray:
     begins = np.zeros(len(segment), np.int64)
     for k in range(0, len(segment), 1 << 17):
         part = slice(k, k + (1 << 17))
-        begins[part] = index.search(text[(segment[part] * _WIDTH + window[part])[:, None] + np.arange(WINDOW)])[0]
+        begins[part] = index.search(text[(segment[part] * (_MOST_WORDS + 1) + window[part])[:, None] + np.arange(WINDOW)])[0]
     # The ranges of equally long patterns are equal or apart, so its begin identifies a range.
-    smallest = np.full(len(text), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, begins, earliest[segment])
+    checks = np.ascontiguousarray(distinct[:, _MOST_WORDS : _MOST_WORDS + 2 * _MOST_WINDOWS]).view("<u2")
+    _, same = np.unique(begins << 16 | checks[segment, window], return_inverse=True)
+    smallest = np.full(len(same), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, same, earliest[segment])
     first_doc = np.full((len(distinct), _MOST_WINDOWS), np.iinfo(np.int64).max)
-    first_doc[segment, window] = smallest[begins]
+    first_doc[segment, window] = smallest[same]
     result[shared] = (first_doc[own] < rows["doc"][shared][:, None]) @ (1 << np.arange(_MOST_WINDOWS))
     return result
 
