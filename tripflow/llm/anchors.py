@@ -11,24 +11,23 @@ from __future__ import annotations
 
 import numpy as np
 
-_PLACE_BITS = np.uint64(24)
-
 
 def segments(hashes: np.ndarray, grams: int, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and anchor position of every segment.
 
-    ``hashes`` are those of the grams that begin at each position (fewer than 2**24), a window
-    has ``grams`` of them, and ``valid`` tells which positions begin a window."""
+    ``hashes`` are those of the grams that begin at each position, a window has ``grams`` of
+    them, and ``valid`` tells which positions begin a window."""
     count = len(valid)
     if not valid.any():
         return (np.zeros(0, np.int64),) * 3
-    lowest = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
+    place_bits = np.uint64(max(24, len(hashes).bit_length()))
+    lowest = hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)
     span = 1
     while span < grams:
         step = min(span, grams - span)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         span += step
-    anchor = (lowest[:count] & np.uint64((1 << 24) - 1)).astype(np.int64)
+    anchor = (lowest[:count] & np.uint64((1 << int(place_bits)) - 1)).astype(np.int64)
     anchor[~valid[: len(anchor)]] = -1
     first = np.flatnonzero((anchor >= 0) & (np.concatenate([[-1], anchor[:-1]]) != anchor))
     ends = np.flatnonzero((anchor >= 0) & (np.concatenate([anchor[1:], [-1]]) != anchor)) + 1
