@@ -133,7 +133,7 @@ class Coder:
     def __init__(self, tokens: np.ndarray, shares: np.ndarray):
         self.tokens, self.shares = tokens.astype(np.uint32), shares.astype(np.uint64)
         self.begins = np.cumsum(self.shares) - self.shares
-        self.bits = np.uint64(int(self.shares.sum()).bit_length() - 1)
+        self.bits = np.uint64(max(1, int(self.shares.sum())).bit_length() - 1)
         self.slots = np.repeat(np.arange(len(tokens)), shares)
         self.places = np.zeros(int(tokens.max()) + 1 if len(tokens) else 0, np.int64)
         self.places[tokens] = np.arange(len(tokens))
