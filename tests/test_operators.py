@@ -165,21 +165,18 @@ def test_code_tables_hold_the_labels(spark):
     assert sorted(tuple(r) for r in trip_type_table(spark).collect()) == [(1, "Street-hail"), (2, "Dispatch")]
 
 
-def test_broadcast_only_after_a_size_check(spark):
-    import contextlib
-    import io
-
-    from tripflow.operators.decode import broadcast_if_small
-
-    def plan(df):
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            spark.range(1000).join(df, "id").explain()
-        return out.getvalue()
-
-    assert "BroadcastHashJoin" in plan(broadcast_if_small(spark.range(10), max_rows=10))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in plan(broadcast_if_small(spark.range(11), max_rows=10))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_long_code_tables_decode_without_a_broadcast_hint(spark):
+    from tripflow.operators.decode import MAX_BROADCAST_CODES, decode
+
+    pairs = [(k, f"code {k}") for k in range(MAX_BROADCAST_CODES + 1)]
+    trips = spark.createDataFrame([(3,), (MAX_BROADCAST_CODES,), (-1,), (None,)], "code int")
+    assert sorted(r[0] for r in decode(trips, pairs, "code", "label").collect()) == [f"code {MAX_BROADCAST_CODES}", "code 3"]
+
+
+def test_only_one_trailing_carriage_return_is_removed(spark):
+    from pyspark.sql import functions as F
+
+    from tripflow.operators.feed import clean_text
+
+    lines = spark.createDataFrame([("ab\r\r",), ("ab\r",), ("ab",)], "line string")
+    assert [r[0] for r in lines.select(clean_text(F.col("line"))).collect()] == ["ab\r", "ab", "ab"]

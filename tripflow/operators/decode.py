@@ -19,14 +19,13 @@ MAX_BROADCAST_CODES = 10_000
 def decode(df: DataFrame, pairs: list[tuple[int, str]], key: str, label: str) -> DataFrame:
     """Inner join on ``key = id`` with a literal code table; adds ``label``, drops both keys.
 
-    Rows whose code is NULL or unlisted are dropped, as an inner join does.  The code table
-    is built from ``pairs`` so its size is known before it is broadcast; a table built from
-    a Python list carries no size estimate for the planner, hence the explicit hint.
+    Rows whose code is NULL or unlisted are dropped, as an inner join does.  A table built
+    from a Python list carries no size estimate for the planner, hence the explicit broadcast
+    hint; a table of more than MAX_BROADCAST_CODES rows is joined by a shuffle instead.
     """
-    if len(pairs) > MAX_BROADCAST_CODES:
-        raise ValueError(f"code table of {len(pairs)} rows is too large to broadcast")
     codes = code_table(df.sparkSession, pairs, label)
-    joined = df.join(F.broadcast(codes), df[key] == codes["id"], "inner")
+    side = F.broadcast(codes) if len(pairs) <= MAX_BROADCAST_CODES else codes
+    joined = df.join(side, df[key] == codes["id"], "inner")
     return joined.drop(df[key]).drop(codes["id"])
 
 
@@ -51,14 +50,3 @@ def anti_join_exclude(df: DataFrame, bad: DataFrame, keys: list[str]) -> DataFra
     A NULL in any key never matches, so such a row is always kept.
     """
     return df.join(bad.select(*keys).distinct(), keys, "left_anti")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The rows are counted first (reading at most ``max_rows + 1``); a larger table is
-    returned without the hint, so the planner joins it by shuffling instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

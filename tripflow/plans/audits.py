@@ -149,12 +149,12 @@ def repeated_trip_records(raw: DataFrame) -> DataFrame:
 
 
 def distinct_trip_records(raw: DataFrame) -> DataFrame:
-    """One row per record number; copies are identical, so any one is kept.
+    """One row per record; the copies that share a record number are identical.
 
     The deduplication aggregates partially in every task, so a record repeated across a
     large part of the table is reduced before the shuffle.
     """
-    return raw.dropDuplicates(["trip_id"]).select(*raw.columns)
+    return raw.distinct()
 
 
 # Jobs over a data folder ----------------------------------------------------------------

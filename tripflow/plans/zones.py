@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.lambert import ZONE_GRID, LambertConformalConic, reproject_geometry
 from tripflow.operators.aggregates import income_of
-from tripflow.operators.decode import broadcast_if_small
 from tripflow.plans.cleaning import CLEAN_TRIPS_WITH_ID_SQL, clean_trips
 from tripflow.session import use_utc
 from tripflow.sources.tables import read_trips, zone_lookup_scan, zone_scan
@@ -67,7 +66,7 @@ def borough_flow_matrix(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     pairs = clean.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("income")
     )
-    boroughs = broadcast_if_small(lookup.select("LocationID", "Borough"))
+    boroughs = lookup.select("LocationID", "Borough")
     pu = boroughs.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("pu_borough"))
     do = boroughs.select(F.col("LocationID").alias("DOLocationID"), F.col("Borough").alias("do_borough"))
     named = pairs.join(pu, "PULocationID", "left").join(do, "DOLocationID", "left")
