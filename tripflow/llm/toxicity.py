@@ -43,14 +43,23 @@ class ToxicityModel:
 
 def _contexts(texts: list[str]) -> Counter:
     """In how many different contexts each word beginning of 4 to 12 bytes occurs.  A context
-    is the word before, so passages copied between texts count once."""
-    seen = set()
+    is the word before with the whole word, so passages copied between texts count once."""
+    seen: set[int] = set()
+    words: Counter = Counter()
     for text in texts:
         before = b""
         for word in _WORD.findall(text.encode().lower()):
-            seen.update((before, word[:k]) for k in range(4, min(len(word), 12) + 1))
+            context = hash((before, word))
+            if context not in seen:
+                seen.add(context)
+                words[word] += 1
             before = word
-    return Counter(word for _, word in seen)
+    seen.clear()
+    beginnings: Counter = Counter()
+    for word, count in words.items():
+        for k in range(4, min(len(word), 12) + 1):
+            beginnings[word[:k]] += count
+    return beginnings
 
 
 def _telling(own: Counter, other: Counter, most: int = 300) -> list[bytes]:
