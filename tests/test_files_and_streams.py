@@ -260,3 +260,30 @@ def test_month_partitioned_clean_table_prunes_months(spark, sf_dir):
     with contextlib.redirect_stdout(out):
         table.where((F.col("pu_year") == 2020) & (F.col("pu_month") == 3)).explain("formatted")
     assert "PartitionFilters: [isnotnull(pu_year" in out.getvalue()
+
+
+def test_streams_start_anew_when_a_file_was_replaced_but_not_when_files_are_added(spark):
+    from tripflow.streaming.trips import streaming_clean_trips_job
+
+    work = tempfile.mkdtemp(prefix="run-")
+    table = os.path.join(work, "trip_records.parquet")
+
+    def deliver(name, *ids):
+        chunk = tempfile.mkdtemp(prefix="chunk-", dir=work)
+        raw_frame(spark, [raw_trip(i, trip_distance=float(i)) for i in ids]).coalesce(1).write.mode("overwrite").parquet(chunk)
+        part = [f for f in os.listdir(chunk) if f.startswith("part-")][0]
+        os.makedirs(table, exist_ok=True)
+        os.replace(os.path.join(chunk, part), os.path.join(table, name))
+
+    def result():
+        got = streaming_clean_trips_job(spark, work)
+        return sorted(r.trip_distance for r in got.collect()), os.path.dirname(got.inputFiles()[0])
+
+    deliver("a b+1.parquet", 1, 2)
+    first, folder = result()
+    deliver("c.parquet", 3)
+    second, same = result()
+    assert (first, second) == ([1, 2], [1, 2, 3]) and folder == same
+    deliver("a b+1.parquet", 4)
+    third, other = result()
+    assert third == [3, 4] and other != folder

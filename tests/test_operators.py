@@ -70,13 +70,14 @@ def test_underpriced_trips_and_exclusion(spark):
 
 def test_date_range_and_projection(spark):
     df = spark.createDataFrame(
-        [("2019-12-30", 1), ("2019-12-31", 2), ("2020-12-31", 3), ("2021-01-01", 4)], "pu_date string, v int"
-    )
+        [("2019-12-30 23:59:59", 1), ("2019-12-31 00:00:00", 2), ("2020-12-31 23:59:59", 3), ("2021-01-01 00:00:00", 4)],
+        "pickup string, v int",
+    ).select(F.col("pickup").cast("timestamp").alias("lpep_pickup_datetime"), "v")
     got = flt.pickup_date_range(df, "2019-12-31", "2020-12-31")
     assert sorted(r.v for r in got.collect()) == [2, 3]
     assert flt.pickup_date_range(df, None, "2019-12-30").count() == 1
-    assert flt.project_columns(df, ["v", "pu_date"]).columns == ["v", "pu_date"]
-    reshaped = flt.reshape_columns(df, add={"w": F.col("v") * 2}, drop=["pu_date"], rename={"v": "value"})
+    assert flt.project_columns(df, ["v", "lpep_pickup_datetime"]).columns == ["v", "lpep_pickup_datetime"]
+    reshaped = flt.reshape_columns(df, add={"w": F.col("v") * 2}, drop=["lpep_pickup_datetime"], rename={"v": "value"})
     assert reshaped.columns == ["value", "w"]
 
 

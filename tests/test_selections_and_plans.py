@@ -134,3 +134,23 @@ def test_scatter_samples_per_request(spark, sf_dir):
         assert all(c <= available[row] for row, c in Counter(got).items())
         again = [tuple(r) for r in selection_scatter_samples(clean.repartition(3), requests, n=n).collect()]
         assert sorted(again) == sorted(got)
+
+
+def test_batch_reports_follow_the_passenger_range_of_the_rules(spark):
+    from trip_rows import raw_frame, raw_trip
+    from tripflow.operators.rules import CleaningRules
+    from tripflow.plans.selections import selection_monthly_report, selection_scatter_samples
+    from tripflow.sources.schemas import SELECTION_SCHEMA
+
+    rules = CleaningRules(max_passengers=6)
+    clean = clean_trips(raw_frame(spark, [raw_trip(i, passenger_count=i) for i in range(1, 8)]), rules, keep=["trip_id"])
+    requests = spark.createDataFrame([(1, None, VENDOR_LABELS, None, 1, 6, None, None)], SELECTION_SCHEMA)
+    assert [r.order_per_month for r in selection_monthly_report(clean, requests, rules).collect()] == [6]
+    assert selection_scatter_samples(clean, requests, rules=rules).count() == 6
+
+
+def test_scatter_draws_are_spread_over_tasks(spark, mid_dir):
+    from tripflow.plans.selections import selection_scatter_samples_job
+
+    plan = selection_scatter_samples_job(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from tripflow import __version__
 from tripflow.session import input_key, job_dir, shared_dir, table_path, use_utc
 
 
-def test_job_dir_is_versioned_and_keyed_by_input(spark):
+def test_job_dir_is_keyed_by_input(spark):
     a = job_dir(spark, "clean_trips", "/data/a")
     b = job_dir(spark, "clean_trips", "/data/a/")
     c = job_dir(spark, "clean_trips", "/data/b")
     assert a == b and a != c
-    assert f"/tripflow/{__version__}/clean_trips/{input_key('/data/a')}" in a
+    assert a.endswith(f"/clean_trips/{input_key(spark, '/data/a')}")
+    assert a == job_dir(spark, "clean_trips", "file:///data/a")
     assert a.startswith(shared_dir(spark))
 
 

@@ -85,7 +85,7 @@ def test_schema_profile_lists_the_columns(spark, sf_dir):
     ]
 
 
-def test_watermark_closes_months_and_drops_late_records(spark):
+def test_watermark_closes_months_and_accounts_for_every_record(spark):
     use_utc(spark)
     work = tempfile.mkdtemp(prefix="run-")
     source = os.path.join(work, "source")
@@ -96,7 +96,7 @@ def test_watermark_closes_months_and_drops_late_records(spark):
          raw_trip(5, pickup="2020-02-04 09:00:00")],
         [raw_trip(6, pickup="2020-03-02 09:00:00")],
         [raw_trip(7, pickup="2020-01-20 09:00:00")],
-        [raw_trip(8, pickup="2020-05-02 09:00:00")],
+        [raw_trip(8, pickup="2020-05-02 09:00:00"), raw_trip(9, pickup="2035-05-02 09:00:00")],
     ]
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     for i, rows in enumerate(arrivals):
@@ -105,5 +105,11 @@ def test_watermark_closes_months_and_drops_late_records(spark):
         part = [f for f in os.listdir(chunk) if f.startswith("part-")][0]
         os.rename(os.path.join(chunk, part), os.path.join(source, f"arrival{i}.parquet"))
         got = watermarked_monthly_counts(spark, source, out, ckpt)
-    counts = {(r.pu_year, r.pu_month): r.trips for r in got.collect()}
-    assert counts == {(2020, 1): 3, (2020, 2): 2, (2020, 3): 1}
+    counts = {(r.pu_year, r.pu_month): (r.trips, r.late_trips, r.future_trips, r.final) for r in got.collect()}
+    assert counts == {
+        (2020, 1): (3, 1, 0, True),
+        (2020, 2): (2, 0, 0, True),
+        (2020, 3): (1, 0, 0, True),
+        (2020, 5): (1, 0, 0, False),
+        (2035, 5): (0, 0, 1, False),
+    }

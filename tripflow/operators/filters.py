@@ -64,18 +64,17 @@ def min_duration_filter(df: DataFrame, minutes: float = 1.0, col: str = "trip_du
     return df.where(F.col(col) >= F.lit(minutes))
 
 
-def pickup_date_range(df: DataFrame, start: str | None, end: str | None, col: str = "pu_date") -> DataFrame:
-    """Keep rows whose ``yyyy-MM-dd`` pickup date lies from ``start`` to ``end``, both included.
+def pickup_date_range(df: DataFrame, start: str | None, end: str | None, col: str = PICKUP) -> DataFrame:
+    """Keep trips picked up from ``start`` to ``end`` (``yyyy-MM-dd``), both days included.
 
-    ISO date text orders like the dates themselves, so the comparison stays a plain string
-    range.  A missing bound leaves that side open.
+    The test is a range of the pickup time itself, which reaches the Parquet scan.  A missing
+    bound leaves that side open.
     """
-    cond: Column = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(col) >= F.lit(start))
+        df = df.where(F.col(col) >= F.lit(start).cast("timestamp"))
     if end is not None:
-        cond = cond & (F.col(col) <= F.lit(end))
-    return df.where(cond)
+        df = df.where(F.col(col) < F.date_add(F.lit(end).cast("date"), 1).cast("timestamp"))
+    return df
 
 
 def project_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:

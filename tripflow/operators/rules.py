@@ -40,6 +40,11 @@ class CleaningRules:
     slow_mph: float = 3.0
     fast_mph: float = 100.0
 
+    @property
+    def passengers(self) -> tuple[int, int]:
+        """The smallest and largest passenger count of clean trips."""
+        return self.min_passengers, self.max_passengers
+
     # Raw expressions the rules are written over.
     @lru_cache(maxsize=None)
     def fare(self) -> Column:

@@ -8,6 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.rules import DEFAULT_RULES
 from tripflow.sources.code_tables import VENDOR_LABELS
 
 
@@ -57,8 +58,9 @@ def selection_any_payment(df: DataFrame, selection: Selection = DEFAULT_SELECTIO
 # Many submitted selections at once ---------------------------------------------------------
 #
 # A clean row's match with a selection depends only on its vendor, payment and passenger
-# count, and clean rows carry only the known labels and 1 to 4 passengers.  Intersecting a
-# request with those values therefore changes no match, and leaves at most
+# count, and clean rows carry only the known labels and the passenger counts that the cleaning
+# rules allow (1 to 4 by default).  Intersecting a request with those values therefore changes
+# no match, and by default leaves at most
 # 2^2 vendor sets x 2^6 payment sets x 11 passenger ranges distinct selections, however
 # many requests arrive.  Reports are computed once per distinct selection over a
 # trip cube of bounded size, then handed to each request by a broadcast join.
@@ -70,7 +72,7 @@ def canonical_selection(
     requests: DataFrame,
     vendor_labels: list[str],
     payment_labels: list[str],
-    passengers: tuple[int, int] = (1, 4),
+    passengers: tuple[int, int] = DEFAULT_RULES.passengers,
     with_payment: bool = True,
 ) -> DataFrame:
     """Add a request's selection reduced to canonical form, row by row.
@@ -103,7 +105,7 @@ def normalize_requests(
     requests: DataFrame,
     vendor_labels: list[str],
     payment_labels: list[str],
-    passengers: tuple[int, int] = (1, 4),
+    passengers: tuple[int, int] = DEFAULT_RULES.passengers,
     with_payment: bool = True,
 ) -> DataFrame:
     """One row per distinct ``request_id`` with its canonical selection (see
@@ -122,7 +124,7 @@ def all_selections(
     spark,
     vendor_labels: list[str],
     payment_labels: list[str],
-    passengers: tuple[int, int] = (1, 4),
+    passengers: tuple[int, int] = DEFAULT_RULES.passengers,
 ) -> DataFrame:
     """Every canonical selection that can match a row: each non-empty vendor set, each
     non-empty payment set and each passenger range (at most MAX_SELECTIONS rows)."""

@@ -149,12 +149,13 @@ def approx_duration_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def approx_distinct_routes(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Trips and an estimate of distinct pickup and drop-off zone pairs per month."""
-    pair = F.struct("PULocationID", "DOLocationID")
+def approx_distinct_routes(clean: DataFrame, precision: int = 14) -> DataFrame:
+    """Trips and an estimate of distinct pickup and drop-off zone pairs per month, from a
+    sketch of ``2 ** precision`` registers (14: a standard error below 1%)."""
+    pair = F.shiftleft(F.col("PULocationID").cast("long"), 32) + F.col("DOLocationID")
     grouped = clean.groupBy("pu_month").agg(
         F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct(pair, rsd).alias("_routes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(pair, precision)).alias("_routes"),
     )
     return grouped.select(
         "pu_month", "trips", F.least(F.col("_routes"), F.col("trips")).alias("routes")
@@ -238,8 +239,9 @@ def payment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_range_monthly_orders_job(
     spark: SparkSession, data_dir: str, start_date: str = "2019-12-31", end_date: str = "2020-12-31"
 ) -> DataFrame:
-    rows = pickup_date_range(selection_filter(_clean(spark, data_dir)), start_date, end_date)
-    return agg.monthly_orders(rows)
+    use_utc(spark)
+    trips = pickup_date_range(read_trips(spark, data_dir), start_date, end_date)
+    return agg.monthly_orders(selection_filter(clean_trips(trips)))
 
 
 def distance_time_points_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow import __version__
+# Changes when jobs lay out their folders or streaming state differently, so that no release
+# resumes state it can't read.
+STATE_FORMAT = 2
 
 _LOCAL_FALLBACK_KEY = "tripflow.localWorkDir"
 
@@ -52,18 +55,54 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def input_key(path: str) -> str:
-    """Short stable name for an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+def input_key(spark: SparkSession, path: str) -> str:
+    """Short stable name for an input folder, so outputs of different inputs never mix.  The
+    path is completed by its own file system, so a full URI names the same input everywhere."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.sha1(fs.makeQualified(target).toString().encode("utf-8")).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Output folder of one job over one input folder, under the shared folder.
+    """Output folder of one job over one input folder, under the shared folder."""
+    return f"{shared_dir(spark)}/tripflow/state-{STATE_FORMAT}/{job}/{input_key(spark, data_dir)}"
 
-    The library version is part of the path, so a new release never resumes a streaming
-    checkpoint or serves a table that an earlier release wrote.
-    """
-    return f"{shared_dir(spark)}/tripflow/{__version__}/{job}/{input_key(data_dir)}"
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` with their sizes and times, without reading their content."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for the files now at ``path``: it changes when any is added, removed or replaced."""
+    files = F.xxhash64("path", "length", "modificationTime")
+    count, mixed = _files(spark, path).agg(F.count("*"), F.bit_xor(files)).first()
+    return f"{count}-{(mixed or 0) % (1 << 64):016x}"
+
+
+def _inputs_changed(spark: SparkSession, path: str, checkpoint: str) -> bool:
+    """Whether a file that the stream of ``checkpoint`` has read from ``path`` is gone or was
+    replaced since.  The file source logs each file with its time in the checkpoint."""
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/sources/0")
+    if not log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+        return False
+    name = F.regexp_extract("path", "([^/]+)$", 1)
+    read = spark.read.schema("path string, timestamp long").json(log.toString()).where("path is not null")
+    read = read.select(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("name"), "timestamp")
+    now = _files(spark, path).select(name.alias("name"), F.unix_millis("modificationTime").alias("timestamp"))
+    return not read.join(now, ["name", "timestamp"], "left_anti").isEmpty()
+
+
+def stream_dir(spark: SparkSession, job: str, data_dir: str, source: str) -> str:
+    """Folder for the output and the ``checkpoint`` of a streaming job that reads ``source``.
+
+    The job resumes there as long as files are only added.  Once a file that it has read was
+    replaced or removed, its earlier output no longer tells the truth, and it starts anew in
+    the next folder."""
+    base, number = job_dir(spark, job, data_dir), 0
+    while _inputs_changed(spark, source, f"{base}/{number}/checkpoint"):
+        number += 1
+    return f"{base}/{number}"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.rules import DEFAULT_RULES, CleaningRules
 from tripflow.operators.selection import all_selections, canonical_selection
 from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.selections import monthly_by_selection
-from tripflow.session import job_dir, table_path, use_utc
+from tripflow.session import input_version, stream_dir, table_path, use_utc
 from tripflow.sources.code_tables import PAYMENT_LABELS, VENDOR_LABELS
 from tripflow.sources.tables import parquet_overwrite, read_trips
 from tripflow.streaming.sources import parquet_stream
@@ -23,10 +24,10 @@ from tripflow.streaming.sources import parquet_stream
 REPORT_COLUMNS = ["request_id", "pu_month", "num_orders", "income", "order_per_month"]
 
 
-def write_selection_answers(clean: DataFrame, path: str) -> DataFrame:
+def write_selection_answers(clean: DataFrame, path: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Monthly report of every canonical selection, written at ``path`` and read back."""
     spark = clean.sparkSession
-    selections = all_selections(spark, VENDOR_LABELS, PAYMENT_LABELS)
+    selections = all_selections(spark, VENDOR_LABELS, PAYMENT_LABELS, rules.passengers)
     parquet_overwrite(monthly_by_selection(clean, selections), path)
     return spark.read.parquet(path)
 
@@ -39,6 +40,7 @@ def selection_report_stream(
     checkpoint: str,
     lateness: str | None = None,
     max_files_per_trigger: int = 1,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Append each newly submitted request's monthly report to the table at ``output``.
 
@@ -53,8 +55,8 @@ def selection_report_stream(
         fresh = requests.dropDuplicates(["request_id"])
     else:
         fresh = requests.withWatermark("requested_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    keyed = canonical_selection(fresh, VENDOR_LABELS, PAYMENT_LABELS)
-    # Bounded: at most MAX_SELECTIONS selections x 12 months.
+    keyed = canonical_selection(fresh, VENDOR_LABELS, PAYMENT_LABELS, rules.passengers)
+    # Bounded: one row per canonical selection and month.
     reports = keyed.join(F.broadcast(answers), "sel").select(*REPORT_COLUMNS)
     query = (
         reports.writeStream.format("parquet")
@@ -70,8 +72,9 @@ def selection_report_stream(
 
 def streaming_selection_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    base = job_dir(spark, "streaming_selection_reports", data_dir)
+    requests = table_path(data_dir, "dash_selections")
+    # Answers already given hold for the trips they were computed from.
+    trips = input_version(spark, table_path(data_dir, "trip_records"))
+    base = stream_dir(spark, f"streaming_selection_reports/{trips}", data_dir, requests)
     answers = write_selection_answers(clean_trips(read_trips(spark, data_dir)), f"{base}/answers")
-    return selection_report_stream(
-        spark, answers, table_path(data_dir, "dash_selections"), f"{base}/out", f"{base}/checkpoint"
-    )
+    return selection_report_stream(spark, answers, requests, f"{base}/out", f"{base}/checkpoint")

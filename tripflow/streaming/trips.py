@@ -9,14 +9,14 @@ scheduled again, it resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import trip_columns as tc
 from tripflow.operators.aggregates import income_of
 from tripflow.operators.selection import DEFAULT_SELECTION, Selection, selection_filter
 from tripflow.plans.cleaning import clean_trips
-from tripflow.session import job_dir, table_path, use_utc
+from tripflow.session import stream_dir, table_path, use_utc
 from tripflow.sources.tables import parquet_overwrite
 from tripflow.streaming.sources import parquet_stream
 
@@ -93,44 +93,62 @@ def watermarked_monthly_counts(
 ) -> DataFrame:
     """Monthly raw trip counts by pickup month, final once the event-time watermark passes.
 
-    The event time is the pickup's month start; the watermark trails the latest month start
-    seen by ``lateness``.  With the default of 59 days a month closes when records of the
-    month after next arrive (January closes with the first March record), so records up to
-    about one month late are counted.  A month's count is written once, when it closes, and
-    records for a closed month are dropped as too late.  Months still open when the input
-    ends are not written.
-
-    Only pickups from the year before ``year`` to the year after are counted: one record
-    stamped years ahead (the feed has a few) would otherwise move the watermark past every
-    real month and drop all later records.  The audits list such records.
+    Every micro-batch writes its trips per month to ``<output>/batch=<id>``, a few rows, so a
+    batch that runs again replaces its own.  ``months_by_watermark`` adds them up: unlike a
+    streaming aggregate, which drops late records unseen, it accounts for every record.
     """
     use_utc(spark)
     raw = parquet_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    plausible = (F.col("lpep_pickup_datetime") >= tc.year_start(year - 1)) & (
-        F.col("lpep_pickup_datetime") < tc.year_start(year + 2)
-    )
-    months = raw.where(plausible).select(
-        F.date_trunc("month", F.col("lpep_pickup_datetime")).alias("month_start")
-    )
-    counts = (
-        months.withWatermark("month_start", lateness)
-        .groupBy("month_start")
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
+
+    def count_months(batch: DataFrame, batch_id: int) -> None:
+        month = F.date_trunc("month", F.col("lpep_pickup_datetime")).alias("month_start")
+        parquet_overwrite(batch.groupBy(month).agg(F.count(F.lit(1)).alias("rows")), f"{output}/batch={batch_id}")
+
     query = (
-        counts.writeStream.format("parquet")
-        .option("path", output)
+        raw.writeStream.foreachBatch(count_months)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output).select(
-        F.year("month_start").alias("pu_year"),
-        F.month("month_start").alias("pu_month"),
-        "month_start",
-        "trips",
+    counts = spark.read.schema("month_start timestamp, rows long, batch long").parquet(output)
+    return months_by_watermark(counts, lateness, year)
+
+
+def months_by_watermark(counts: DataFrame, lateness: str, year: int) -> DataFrame:
+    """Totals per month of ``batch, month_start, rows``, one row for each batch and month.
+
+    The watermark trails the latest month start seen by ``lateness``.  With 59 days a month
+    closes when records of the month after next arrive (January closes with the first March
+    record).  ``trips`` counts the records that came in time, ``late_trips`` those that came
+    in a batch after their month had closed, and ``final`` tells whether the month is closed.
+
+    A record stamped after the year that follows ``year`` can't be right, and would close every
+    real month.  It doesn't move the watermark and counts as one of ``future_trips``.
+    """
+    future = F.coalesce(F.col("month_start") >= tc.year_start(year + 2), F.lit(False))
+    delay = F.expr(f"interval {lateness}")
+    # One row for each batch.
+    latest = counts.groupBy("batch").agg(F.max(F.when(~future, F.col("month_start"))).alias("latest"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.select(
+        "batch",
+        (F.max("latest").over(earlier) - delay).alias("mark"),
+        (F.max("latest").over(Window.partitionBy()) - delay).alias("last_mark"),
+    )
+    late = ~future & F.coalesce(F.col("month_start") <= F.col("mark"), F.lit(False))
+
+    def total(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("rows")).otherwise(F.lit(0)))
+
+    months = counts.join(marks, "batch").groupBy("month_start").agg(
+        total(~future & ~late).alias("trips"),
+        total(late).alias("late_trips"),
+        total(future).alias("future_trips"),
+        F.coalesce(F.col("month_start") <= F.max("last_mark"), F.lit(False)).alias("final"),
+    )
+    return months.select(
+        F.year("month_start").alias("pu_year"), F.month("month_start").alias("pu_month"), *months.columns
     )
 
 
@@ -138,19 +156,12 @@ def watermarked_monthly_counts(
 
 
 def streaming_clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = job_dir(spark, "streaming_clean_trips", data_dir)
-    return clean_trip_stream(spark, table_path(data_dir, "trip_records"), f"{base}/out", f"{base}/checkpoint")
+    trips = table_path(data_dir, "trip_records")
+    base = stream_dir(spark, "streaming_clean_trips", data_dir, trips)
+    return clean_trip_stream(spark, trips, f"{base}/out", f"{base}/checkpoint")
 
 
 def streaming_monthly_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = job_dir(spark, "streaming_monthly_orders", data_dir)
-    return monthly_orders_stream(
-        spark, table_path(data_dir, "trip_records"), f"{base}/out", f"{base}/checkpoint"
-    )
-
-
-def watermarked_monthly_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = job_dir(spark, "watermarked_monthly_orders", data_dir)
-    return watermarked_monthly_counts(
-        spark, table_path(data_dir, "trip_records"), f"{base}/out", f"{base}/checkpoint"
-    )
+    trips = table_path(data_dir, "trip_records")
+    base = stream_dir(spark, "streaming_monthly_orders", data_dir, trips)
+    return monthly_orders_stream(spark, trips, f"{base}/out", f"{base}/checkpoint")
