@@ -77,6 +77,15 @@ def test_passages_of_earlier_documents_are_removed(docs):
         assert (found[k]["n_words"], found[k]["n_removed"], found[k]["kept_text"]) == (len(own), len(covered), kept)
 
 
+def test_a_form_letter_keeps_its_own_word(spark):
+    # Made-up letters that differ in one number; with this many, short hashes of them collide.
+    count = 30_000
+    letter = F.concat(F.lit("please note that your parcel with number "), F.col("id").cast("string"), F.lit(" will arrive here on monday morning"))
+    docs = spark.range(count, numPartitions=8).select(F.col("id").alias("doc_id"), letter.alias("text"))
+    found = substring_dedup.remove_repeated_passages(docs.unionAll(docs.limit(1).selectExpr("doc_id + 30000", "text")))
+    assert [x["doc_id"] for x in found.where("n_removed > 0").collect()] == [count]
+
+
 def test_repeated_strings_are_removed_everywhere(docs):
     texts = [(x or "").encode() for x in TEXTS]
     counts = Counter(x[at : at + 200] for x in texts for at in range(len(x) - 199))

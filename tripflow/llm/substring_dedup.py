@@ -3,12 +3,15 @@
 A window of WINDOW consecutive words is a repeat if the same words also occur in a document
 with a smaller id.  All words that a repeat covers are removed.
 
-Windows are dealt to shards by content (see ``anchors``), each word as one byte of its hash: a
-window of different words is thus compared by 104 bits.  As two windows may differ in one word
-only, each also carries 16 bits of a hash of all its words.  Each shard indexes its distinct segments and looks up all
-their windows by backward search.  The range of matching suffixes tells the smallest document
-that has the window.  Within a task, equal segments are combined before they move, so a passage
-that very many documents share is not one shard's burden.
+Windows are dealt to shards by content (see ``anchors``), each word as one byte of its hash, and
+each window with 16 bits of a hash of all its words.  Each shard indexes its distinct segments
+and looks up all their windows by backward search.  The range of matching suffixes tells which
+documents seem to share the window.
+
+Two windows that differ in one word only are told apart by few of these bits, so a match is no
+proof yet.  The few matched windows are hashed again from their text, with 64 bits of all their
+words, and these hashes decide.  Within a task, equal segments and equal windows are combined
+before they move, so a passage that very many documents share is not one shard's burden.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +35,10 @@ _GRAM = 5
 _MOST_WINDOWS = WINDOW - _GRAM + 1  # in a segment
 _MOST_WORDS = WINDOW + _MOST_WINDOWS - 1
 _WIDTH = 40  # bytes of a segment's content: one for each word, two for each window, filled up
-_SEGMENT = np.dtype([("doc", "<i8"), ("first", "<i4"), ("windows", "u1"), ("anchor", "u1"), ("content", "u1", _WIDTH)])
+_SEGMENT = np.dtype([("doc", "<i8"), ("first", "<i4"), ("windows", "u1"), ("anchor", "u1"), ("copied", "u1"), ("content", "u1", _WIDTH)])
 _SETTLED = np.dtype([("doc", "<i8"), ("first", "<i4"), ("windows", "u1")])
+_MATCHED = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("first", "<i4")])
+_PLACE = np.dtype([("doc", "<i8"), ("first", "<i4")])
 
 
 def _segments(texts: pa.Array, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,8 +88,10 @@ def _deal(shards: int):
             rows, grams = (np.concatenate(x) for x in zip(*found))
             order, new = _sorted_by_content(rows)
             rows, shard = rows[order], (grams[order] % np.uint64(shards)).astype(np.int64)
-            # Where an earlier document here has the same segment, all windows are repeats.
-            settled = rows["doc"] > rows["doc"][np.flatnonzero(new)][np.cumsum(new) - 1]
+            # Where an earlier document here has the same segment, all windows of both match.
+            own = np.cumsum(new) - 1
+            settled = rows["doc"] > rows["doc"][np.flatnonzero(new)][own]
+            rows["copied"] = np.bincount(own, settled)[own] > 0
             asked = np.flatnonzero(~settled)
             asked = asked[np.argsort(shard[asked], kind="stable")]
             cuts = np.searchsorted(shard[asked], np.arange(shards + 1))
@@ -102,9 +110,9 @@ def _deal(shards: int):
     return deal
 
 
-def _repeated_windows(rows: np.ndarray) -> np.ndarray:
-    """For each segment, as bits, which of its windows an earlier document has."""
-    result = np.zeros(len(rows), np.int32)
+def _matched_windows(rows: np.ndarray) -> np.ndarray:
+    """For each segment, as bits, which of its windows another document seems to have."""
+    result = np.where(rows["copied"] > 0, (1 << rows["windows"].astype(np.int32)) - 1, 0)
     gram = np.take_along_axis(rows["content"], rows["anchor"].astype(np.int64)[:, None] + np.arange(8), axis=1)
     gram[:, _GRAM:] = 0
     _, inverse, counts = np.unique(gram.view("<u8").ravel(), return_inverse=True, return_counts=True)
@@ -114,7 +122,9 @@ def _repeated_windows(rows: np.ndarray) -> np.ndarray:
     order, new = _sorted_by_content(rows[shared])
     shared = shared[order]
     own = np.cumsum(new) - 1
+    most = np.iinfo(np.int64).max
     distinct, earliest = rows["content"][shared[new]], rows["doc"][shared[new]]
+    latest = np.maximum.reduceat(np.where(rows["copied"][shared] > 0, most, rows["doc"][shared]), np.flatnonzero(new))
     text = np.pad(distinct[:, :_MOST_WORDS], ((0, 0), (0, 1))).ravel()  # a zero ends each segment
     index = FmIndex(text)
     counts = rows["windows"][shared[new]].astype(np.int64)
@@ -127,39 +137,94 @@ def _repeated_windows(rows: np.ndarray) -> np.ndarray:
     # The ranges of equally long patterns are equal or apart, so its begin identifies a range.
     checks = np.ascontiguousarray(distinct[:, _MOST_WORDS : _MOST_WORDS + 2 * _MOST_WINDOWS]).view("<u2")
     _, same = np.unique(begins << 16 | checks[segment, window], return_inverse=True)
-    smallest = np.full(len(same), np.iinfo(np.int64).max)
+    smallest, largest = np.full(len(same), most), np.full(len(same), -most - 1)
     np.minimum.at(smallest, same, earliest[segment])
-    first_doc = np.full((len(distinct), _MOST_WINDOWS), np.iinfo(np.int64).max)
-    first_doc[segment, window] = smallest[same]
-    result[shared] = (first_doc[own] < rows["doc"][shared][:, None]) @ (1 << np.arange(_MOST_WINDOWS))
+    np.maximum.at(largest, same, latest[segment])
+    matched = np.zeros((len(distinct), _MOST_WINDOWS), bool)
+    matched[segment, window] = (smallest < largest)[same]
+    result[shared] |= (matched @ (1 << np.arange(_MOST_WINDOWS)))[own]
     return result
 
 
 def _look_up(shard: pa.Table) -> pa.Table:
-    """Repeats of one shard: ``doc_id, first, repeats`` with one bit per window from ``first``."""
+    """Matches of one shard: ``doc_id, first, matches`` with one bit per window from ``first``."""
     rows = np.frombuffer(b"".join(shard["segments"].to_pylist()), _SEGMENT)
     known = np.frombuffer(b"".join(shard["settled"].to_pylist()), _SETTLED)
-    found = _repeated_windows(rows)
+    found = _matched_windows(rows)
     hit = found > 0
     return pa.table(
         {
             "doc_id": np.concatenate([rows["doc"][hit], known["doc"]]),
             "first": np.concatenate([rows["first"][hit], known["first"]]),
-            "repeats": np.concatenate([found[hit], (1 << known["windows"].astype(np.int32)) - 1]).astype(np.int32),
+            "matches": np.concatenate([found[hit], (1 << known["windows"].astype(np.int32)) - 1]).astype(np.int32),
         }
     )
 
 
-def kept_words(text: str | None, repeats: list[dict] | None) -> tuple[list[bytes], int]:
-    """The words of a text that no repeat covers, and the number of all its words."""
+def _deal_matched(shards: int):
+    """A function for mapInArrow from ``doc_id, text, matches`` to packed windows for each shard."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, matches, at, found = batch["doc_id"].to_numpy(), batch["matches"], 0, []
+            for piece in ta.pieces(batch["text"]):
+                data, bounds = ta.text_bytes(piece)
+                starts, ends, firsts = ta.word_spans(data, bounds)
+                hashes = ta.shingle_hashes(ta.span_hashes(data, starts, ends), WINDOW)
+                own = matches.slice(at, len(piece))
+                text = np.repeat(np.arange(len(piece)), np.diff(own.offsets.to_numpy()))
+                first, bits = (pc.struct_field(own.flatten(), k).to_numpy() for k in ("first", "matches"))
+                row, window = np.nonzero(bits[:, None] >> np.arange(_MOST_WINDOWS) & 1)
+                rows = np.zeros(len(row), _MATCHED)
+                rows["doc"], rows["first"] = docs[at + text[row]], first[row] + window
+                rows["hash"] = hashes[firsts[text[row]] + rows["first"]]
+                found.append(rows)
+                at += len(piece)
+            rows = np.concatenate([np.zeros(0, _MATCHED), *found])
+            earlier = _has_earlier(rows)
+            known, asked = rows[earlier], rows[~earlier]
+            shard = (asked["hash"] % np.uint64(shards)).astype(np.int64)
+            asked = asked[np.argsort(shard, kind="stable")]
+            cuts = np.searchsorted(np.sort(shard), np.arange(shards + 1))
+            even = np.linspace(0, len(known), shards + 1).astype(np.int64)
+            places = np.zeros(len(known), _PLACE)
+            places["doc"], places["first"] = known["doc"], known["first"]
+            yield pa.record_batch(
+                {
+                    "shard": np.arange(shards, dtype=np.int32),
+                    "windows": pa.array([asked[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                    "settled": pa.array([places[a:b].tobytes() for a, b in zip(even, even[1:])], pa.binary()),
+                }
+            )
+
+    return deal
+
+
+def _has_earlier(rows: np.ndarray) -> np.ndarray:
+    """For each window whether a smaller document among ``rows`` has the same words."""
+    hashes, same = np.unique(rows["hash"], return_inverse=True)
+    smallest = np.full(len(hashes), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, same, rows["doc"])
+    return rows["doc"] > smallest[same]
+
+
+def _confirm(shard: pa.Table) -> pa.Table:
+    """The windows of one shard that an earlier document has: ``doc_id, first``."""
+    rows = np.frombuffer(b"".join(shard["windows"].to_pylist()), _MATCHED)
+    known = np.frombuffer(b"".join(shard["settled"].to_pylist()), _PLACE)
+    rows = rows[_has_earlier(rows)]
+    return pa.table({"doc_id": np.concatenate([rows["doc"], known["doc"]]), "first": np.concatenate([rows["first"], known["first"]])})
+
+
+def kept_words(text: str | None, repeats: np.ndarray | None) -> tuple[list[bytes], int]:
+    """The words of a text that no repeated window covers, and the number of all its words.
+    ``repeats`` are the first words of those windows."""
     data, bounds = ta.text_bytes(pa.array([text], pa.string()))
     starts, ends, _ = ta.word_spans(data, bounds)
-    begun = np.zeros(len(starts) + WINDOW + _MOST_WINDOWS, np.int32)
-    if repeats:
-        first, bits = (np.array([x[k] for x in repeats]) for k in ("first", "repeats"))
-        row, window = np.nonzero(bits[:, None] >> np.arange(_MOST_WINDOWS) & 1)
-        np.add.at(begun, first[row] + window, 1)
-        np.add.at(begun, first[row] + window + WINDOW, -1)
+    begun = np.zeros(len(starts) + 1, np.int32)
+    if repeats is not None:
+        np.add.at(begun, repeats, 1)
+        np.add.at(begun, repeats + WINDOW, -1)
     kept = np.cumsum(begun)[: len(starts)] == 0
     joined = data.tobytes()
     return [joined[a:b] for a, b in zip(starts[kept].tolist(), ends[kept].tolist())], len(starts)
@@ -172,7 +237,7 @@ def _without_repeats(text: Column, repeats: Column) -> Column:
     def clean(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         result = []
         for text, own in zip(texts, repeats):
-            words, count = kept_words(text.as_py(), own.as_py())
+            words, count = kept_words(text.as_py(), own.values.to_numpy() if own.is_valid else None)
             result.append({"n_words": count, "n_removed": count - len(words), "kept_text": b" ".join(words).decode()})
         return pa.array(result, kind)
 
@@ -188,18 +253,29 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     one text; rows that repeat it don't repeat each other."""
     spark = docs.sparkSession
     bounded_batches(spark)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text")
+    named = docs.where("doc_id is not null")  # the same on both joins, so texts move once
+    matches = (
+        named.where("text is not null")
+        .mapInArrow(_deal(shards), "shard int, segments binary, settled binary")
+        .groupBy("shard")
+        .applyInArrow(_look_up, "doc_id long, first int, matches int")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("first", "matches")).alias("matches"))
+    )
     repeats = (
-        docs.where("doc_id is not null and text is not null")
-        .mapInArrow(_deal(4 * shards), "shard int, segments binary, settled binary")
+        named.join(matches, "doc_id")
+        .select("doc_id", "text", "matches")
+        .mapInArrow(_deal_matched(shards), "shard int, windows binary, settled binary")
         .groupBy("shard")
-        .applyInArrow(_look_up, "doc_id long, first int, repeats int")
+        .applyInArrow(_confirm, "doc_id long, first int")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "repeats")).alias("repeats"))
+        .agg(F.collect_list("first").alias("repeats"))
     )
-    cleaned = docs.join(repeats, "doc_id", "left").select("doc_id", _without_repeats(F.col("text"), F.col("repeats")).alias("kept"))
-    return cleaned.select("doc_id", "kept.*")
+    nameless = docs.where("doc_id is null").withColumn("repeats", F.lit(None).cast("array<int>"))
+    cleaned = named.join(repeats, "doc_id", "left").select("doc_id", "text", "repeats").unionAll(nameless)
+    return cleaned.select("doc_id", _without_repeats(F.col("text"), F.col("repeats")).alias("kept")).select("doc_id", "kept.*")
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
