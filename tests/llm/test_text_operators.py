@@ -166,6 +166,19 @@ def test_languages_are_told_apart(spark):
     assert [x["lang_pred"] for x in found] == ["x", "y", "und", "und", "und"]
 
 
+def test_every_run_of_a_word_is_a_finding(spark):
+    # The keys below are made up for this test.
+    key, other = "wJa1rXUtnFEMIK7MDENGbPxRfi", "ghp_" + "a1B2" * 9
+    texts = [f"AWS_SECRET_ACCESS_KEY={key}", f'{{"first":"{key}","token":"{other}"}}', f"x\naws_secret_access_key = {key} {other}", "é" * 300 + " " + key]
+    found = secret_scan.findings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [tuple(x) for x in found] == [
+        (0, "", "AWS_SECRET_ACCESS_KEY"), (0, "AWS_SECRET_ACCESS_KEY=", key),
+        (1, '{"first":"', key), (1, f'{{"first":"{key}","token":"', other),
+        (2, "", "aws_secret_access_key"), (2, "aws_secret_access_key = ", key), (2, f"= {key} ", other),
+        (3, "é" * 60 + " ", key),
+    ]
+
+
 def test_secrets_are_kept_and_long_words_are_not(spark):
     # The keys below are made up for this test.
     made_up = [f"the key AKIA{hashlib.md5(str(k).encode()).hexdigest()[:16].upper()} here" for k in range(30)]

@@ -20,26 +20,29 @@ from tripflow.sources.tables import read_table
 THRESHOLD = 0.5
 MOST_LABELLED = 20_000  # findings of each class that the forest is trained on
 DICTIONARY_WORDS = 400
-# Up to two words before a run of 16 or more characters, and the word that holds it.
-_FINDING = r"(?<!\S)(?:\S{1,60}[ \t]{1,3}){0,2}?\S*?[A-Za-z0-9+/_-]{16,}\S*"
-_RUN = r"[A-Za-z0-9+/_-]{16,}"
+_RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+# The 160 characters before a run, or all if there are fewer.  They may hold other runs.
+_LEFT = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})(?<=(\A[\s\S]{0,159}|[\s\S]{160}))[A-Za-z0-9+/_-]+"
+# Of these, the begin of the word that holds the run, and up to two words before it.
+_BEFORE = r"(?:\S{1,60}[ \t]{1,3}){0,2}\S*\z"
 # Formats that are secrets for sure: an access key id, a private token, a named credential.
 _CERTAIN = (
     r"^AKIA[0-9A-Z]{16}$",
     r"^gh[pousr]_[A-Za-z0-9]{36,}$",
     r"^xox[abprs]-[A-Za-z0-9-]{10,}$",
 )
-_NAMED = r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?$"
+_NAMED = r"(?i)(?:password|passwd|secret|token|(?:api|access)_?key)[\"']?\s*[=:]\s*[\"']?$"
 _HINT = r"(?i)pass|secret|token|key|auth|credential|login"
 _FEATURES = ["length", "changes", "digits", "capitals", "dictionary", "path", "hints", "assigned"]
 
 
 def findings(docs: DataFrame) -> DataFrame:
     """Every candidate in the texts: ``doc_id, before`` (what stands left of it, with up to two
-    words) and ``finding``.  NULL and empty texts have none; repeats are kept."""
-    found = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(_FINDING), F.lit(0))).alias("place"))
-    parts = r"^([\s\S]*?)(" + _RUN + r")\S*$"
-    return found.select("doc_id", F.regexp_extract("place", parts, 1).alias("before"), F.regexp_extract("place", parts, 2).alias("finding"))
+    words) and ``finding``.  A word can hold several.  NULL and empty texts have none; repeats
+    are kept."""
+    left, runs = (F.regexp_extract_all("text", F.lit(pattern), F.lit(group)) for pattern, group in ((_LEFT, 1), (_RUN, 0)))
+    found = docs.select("doc_id", F.inline(F.arrays_zip(left.alias("left"), runs.alias("finding"))))
+    return found.select("doc_id", F.regexp_extract("left", _BEFORE, 0).alias("before"), "finding")
 
 
 def everyday_words(found: DataFrame) -> str:
@@ -79,9 +82,9 @@ def measured(found: DataFrame, everyday: str) -> DataFrame:
 
 def format_labels(found: DataFrame) -> DataFrame:
     """Labels for findings whose format settles the question: 1 for known credential formats
-    and named credentials with a digit, 0 for runs of letters in one case; else NULL."""
+    and named credentials with a digit, 0 for words in one case, also joined to a name; else NULL."""
     certain = F.col("finding").rlike("|".join(_CERTAIN)) | (F.col("before").rlike(_NAMED) & F.col("finding").rlike("[0-9]"))
-    plain = F.col("finding").rlike(r"^[A-Z]?[a-z]+$|^[A-Z]+$|^[-_=+/]+$")
+    plain = F.col("finding").rlike(r"^[A-Z]?[a-z]+(?:[_-][a-z]+)*$|^[A-Z]+(?:[_-][A-Z]+)*$|^[-_=+/]+$")
     return found.withColumn("label", F.when(certain, 1.0).when(plain, 0.0))
 
 
