@@ -166,6 +166,18 @@ def test_languages_are_told_apart(spark):
     assert [x["lang_pred"] for x in found] == ["x", "y", "und", "und", "und"]
 
 
+def test_languages_of_many_scripts_are_told_apart(spark):
+    # Made-up languages: two for each of four alphabets, and two that share 400 ideographs.
+    samples = {}
+    for k, (first, size) in enumerate([(0x61, 26), (0x3B1, 17), (0x430, 32), (0x561, 38), (0x4E00, 400)]):
+        for step in (3, 5):
+            samples[f"{k}{step}"] = "".join(chr(first + j * step % size) + " " * (j % 7 == 6) for j in range(900))
+    model = language_id.train({lang: [text] for lang, text in samples.items()})
+    texts = spark.createDataFrame([(lang, text[300:380]) for lang, text in samples.items()], "lang string, text string")
+    found = texts.select("lang", language_id.language(F.col("text"), spark, model)["lang_pred"].alias("found")).collect()
+    assert [x["found"] for x in found] == [x["lang"] for x in found]
+
+
 def test_every_run_of_a_word_is_a_finding(spark):
     # The keys below are made up for this test.
     key, other = "wJa1rXUtnFEMIK7MDENGbPxRfi", "ghp_" + "a1B2" * 9

@@ -23,7 +23,7 @@ from tripflow.sources.tables import read_table
 NO_LANGUAGE = "und"
 SNIPPETS = 256  # texts sampled for each language
 SNIPPET_CHARS = 120
-_SYMBOLS = 64  # letters that automata tell apart; others and gaps between words share one
+_COMMON = 64  # symbols of the gap between words and the most frequent letters, looked up fastest
 _LANE = 128  # symbols that are parsed in a row; long texts are many lanes
 
 
@@ -33,8 +33,32 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(x).isalpha() for x in range(0x110000)), bool, 0x110000)
 
 
-def _automaton(symbols: np.ndarray) -> np.ndarray:
-    """Transitions ``[state, symbol]`` of the suffix automaton of a sample; 0 means none."""
+@dataclass(frozen=True)
+class Automaton:
+    """Transitions of a suffix automaton; state 0 is the first and none leads there."""
+
+    common: np.ndarray  # [state, symbol] for symbols below _COMMON; 0 means none
+    keys: np.ndarray  # state and symbol of all other transitions, sorted
+    targets: np.ndarray
+
+    def following(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The state after each symbol, or 0."""
+        rare = np.flatnonzero(symbols >= _COMMON)
+        if not len(rare):
+            return self.common.ravel()[states * _COMMON + symbols]
+        result = self.common.ravel()[states * _COMMON + np.minimum(symbols, _COMMON - 1)]
+        keys = _key(states[rare], symbols[rare])
+        place = np.searchsorted(self.keys[:-1], keys)
+        result[rare] = np.where(self.keys[place] == keys, self.targets[place], 0)
+        return result
+
+
+def _key(state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    return state.astype(np.int64) << 21 | symbol
+
+
+def _automaton(symbols: np.ndarray) -> Automaton:
+    """The suffix automaton of a sample: it knows every string that occurs there."""
     following: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in symbols.tolist():
@@ -60,17 +84,21 @@ def _automaton(symbols: np.ndarray) -> np.ndarray:
                 at = link[at]
             target = copy
         link[new] = target
-    table = np.zeros((len(following), _SYMBOLS), np.int32)
-    for state, own in enumerate(following):
-        table[state, list(own)] = list(own.values())
-    return table
+    moves = np.array([(state, x, to) for state, own in enumerate(following) for x, to in own.items()], np.int64).reshape(-1, 3)
+    table = np.zeros((len(following), _COMMON), np.int32)
+    often = moves[moves[:, 1] < _COMMON]
+    table[often[:, 0], often[:, 1]] = often[:, 2]
+    state, symbol, target = moves[moves[:, 1] >= _COMMON].T
+    keys = _key(state, symbol)
+    order = np.argsort(keys)
+    return Automaton(table, np.append(keys[order], -1), np.append(target[order], 0).astype(np.int32))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
     symbols: np.ndarray  # of each code point
-    automata: tuple[np.ndarray, ...]
+    automata: tuple[Automaton, ...]
     weights: tuple[float, ...]  # of a phrase
 
 
@@ -85,12 +113,12 @@ def _symbols_of(text: str, table: np.ndarray) -> np.ndarray:
 
 
 def train(samples: dict[str, list[str]]) -> LanguageModel:
-    """A model from sample texts of each language.  Letters are lower-cased; the most frequent
-    ones get symbols of their own."""
+    """A model from sample texts of each language.  Letters are lower-cased, and each
+    has a symbol of its own, whatever the script; the most frequent have the lowest."""
     points = np.concatenate([np.zeros(0, np.uint32)] + [_code_points(x.lower()) for own in samples.values() for x in own])
     points, counts = np.unique(points[_letters()[points]], return_counts=True)
-    table = np.zeros(0x110000, np.uint8)
-    for symbol, point in enumerate(points[np.argsort(-counts, kind="stable")][: _SYMBOLS - 1].tolist(), 1):
+    table = np.zeros(0x110000, np.int32)
+    for symbol, point in enumerate(points[np.argsort(-counts, kind="stable")].tolist(), 1):
         for letter in {chr(point), chr(point).upper()}:
             if len(letter) == 1:
                 table[ord(letter)] = symbol
@@ -98,19 +126,19 @@ def train(samples: dict[str, list[str]]) -> LanguageModel:
     return LanguageModel(tuple(texts), table, tuple(map(_automaton, texts.values())), tuple(float(np.log2(len(x) + 2)) for x in texts.values()))
 
 
-def _phrases(lanes: np.ndarray, lengths: np.ndarray, automaton: np.ndarray) -> np.ndarray:
+def _phrases(lanes: np.ndarray, lengths: np.ndarray, automaton: Automaton) -> np.ndarray:
     """Number of longest phrases in each lane; ``lanes`` are sorted by length, longest first."""
     states, phrases = np.zeros(len(lanes), np.int32), np.ones(len(lanes), np.int32)
-    flat, root = automaton.ravel(), automaton[0]
     for k in range(lanes.shape[1]):
         count = int(np.searchsorted(-lengths, -k, "left"))  # lanes longer than k
         if not count:
             break
         symbols = lanes[:count, k]
-        following = flat[states[:count] * _SYMBOLS + symbols]
+        following = automaton.following(states[:count], symbols)
         ended = following == 0
         phrases[:count] += ended
-        states[:count] = np.where(ended, root[symbols], following)
+        following[ended] = automaton.following(np.zeros(int(ended.sum()), np.int32), symbols[ended])
+        states[:count] = following
     return phrases
 
 
@@ -127,7 +155,7 @@ def predictions(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.nd
         owner = np.repeat(np.arange(len(sizes)), count)
         at = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * _LANE
         lengths = np.minimum(_LANE, sizes[owner] - at)
-        lanes = np.zeros((len(owner), _LANE), np.uint8)
+        lanes = np.zeros((len(owner), _LANE), np.int32)
         lanes[np.arange(_LANE) < lengths[:, None]] = np.concatenate(symbols) if len(symbols) else []
         order = np.argsort(-lengths, kind="stable")
         lanes, lengths, owner = lanes[order], lengths[order], owner[order]
