@@ -117,11 +117,12 @@ def write_clean_trips(
     """Write the clean table as Parquet at ``path`` (replacing it) and read it back.
 
     ``partition_by=("pu_year", "pu_month")`` lays the table out by pickup month, so reports
-    that filter on the month read only those folders.  Each task writes the months it
-    holds, with no shuffle; the table reads back with its columns in the original order.
+    that filter on the month read only those folders.  Rows are then dealt by those columns
+    first, a large month to several tasks, so each month has few files of a good size.  The
+    table reads back with its columns in the original order.
     """
     parts = list(partition_by or [])
-    parquet_overwrite(clean, path, parts)
+    parquet_overwrite(clean.hint("rebalance", *parts) if parts else clean, path, parts)
     return clean.sparkSession.read.parquet(path).select(*clean.columns)
 
 
@@ -141,6 +142,14 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     )
 
 
+def removed_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The raw rows that cleaning drops, unchanged, with ``removed_at``, the first stage that each
+    fails.  A predicate that is NULL drops the row, as it does when cleaning."""
+    typed = parse_timestamps(raw)
+    failed = [F.when(~F.coalesce(keep, F.lit(False)), F.lit(stage)) for stage, _, keep in rules.stages()]
+    return typed.withColumn("removed_at", F.coalesce(*failed)).where(F.col("removed_at").isNotNull())
+
+
 def cleaning_rule_counts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Rows breaking each audit rule among the rows left after the rule's own stage."""
     df = parse_timestamps(raw)
@@ -197,6 +206,14 @@ def cleaning_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_funnel(read_trips(spark, data_dir))
 
 
+def removed_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trips that cleaning removes as their own table and return it as written."""
+    use_utc(spark)
+    path = job_dir(spark, "removed_trips", data_dir)
+    parquet_overwrite(removed_trips(read_trips(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
 def cleaning_rule_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return cleaning_rule_counts(read_trips(spark, data_dir))
@@ -287,6 +304,13 @@ CLEANING_FUNNEL_SQL = (
     + ")"
 )
 
+REMOVED_TRIPS_SQL = f"""
+SELECT * EXCLUDE (pu_ts, do_ts, fare_abs, total_abs, minutes),
+       CAST(CASE {" ".join(f"WHEN NOT coalesce({STAGE_SQL[s]}, false) THEN {s}" for s in range(1, 9))} END AS INTEGER)
+         AS removed_at
+FROM ({RAW_TRIPS_PREPARED_SQL}) r WHERE NOT ({kept_after_sql(8)})
+"""
+
 _AUDIT_SQL = [
     ("null_vendor", 0, "VendorID IS NULL"),
     ("dropoff_before_year", 1, "year(do_ts) < 2020"),

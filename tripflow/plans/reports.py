@@ -72,23 +72,24 @@ def monthly_income_by_year(clean: DataFrame, selection: Selection = DEFAULT_SELE
 
 
 def distance_time_points(
-    clean_with_id: DataFrame,
+    clean: DataFrame,
     selection: Selection = DEFAULT_SELECTION,
     n: int = 50_000,
     seed: int = 42,
 ) -> DataFrame:
     """A capped uniform sample of (duration, distance, fare, vendor) for the scatter chart.
 
-    ``clean_with_id`` is the clean table carrying ``trip_id``.  Repeated records are
-    numbered so each copy is its own sampling unit; the seeded hash makes the same rows
+    ``clean`` is the clean table, carrying ``trip_id`` if the trips have one.  Repeated records
+    are numbered so each copy is its own sampling unit; the seeded hash makes the same rows
     come back whatever the partitioning.
     """
-    rows = selection_filter(clean_with_id, selection).select("trip_id", *SCATTER_COLUMNS)
+    names = ["trip_id"] if "trip_id" in clean.columns else SCATTER_COLUMNS
+    rows = selection_filter(clean, selection).select(*dict.fromkeys([*names, *SCATTER_COLUMNS]))
     # The sample counts its input before cutting it, so the numbered units are written once
     # to the shared checkpoint folder instead of being recomputed, shuffle included.
     shared_dir(rows.sparkSession)
     units = number_copies(rows).checkpoint()
-    sample = capped_sample(units, n, seed, ["trip_id", "copy"])
+    sample = capped_sample(units, n, seed, [*names, "copy"])
     return sample.select(*SCATTER_COLUMNS)
 
 

@@ -80,6 +80,11 @@ def input_version(spark: SparkSession, path: str) -> str:
     return f"{count}-{(mixed or 0) % (1 << 64):016x}"
 
 
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files at ``path``."""
+    return _files(spark, path).agg(F.sum("length")).first()[0] or 0
+
+
 def _inputs_changed(spark: SparkSession, path: str, checkpoint: str) -> bool:
     """Whether a file that the stream of ``checkpoint`` has read from ``path`` is gone or was
     replaced since.  The file source logs each file with its time in the checkpoint."""
