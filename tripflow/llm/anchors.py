@@ -10,6 +10,10 @@ text is part of exactly one segment.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import zstandard
+
+from tripflow.llm import text_arrays as ta
 
 
 def segments(hashes: np.ndarray, grams: int, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -32,3 +36,20 @@ def segments(hashes: np.ndarray, grams: int, valid: np.ndarray) -> tuple[np.ndar
     first = np.flatnonzero((anchor >= 0) & (np.concatenate([[-1], anchor[:-1]]) != anchor))
     ends = np.flatnonzero((anchor >= 0) & (np.concatenate([anchor[1:], [-1]]) != anchor)) + 1
     return first, ends - first, anchor[first]
+
+
+def dealt(shard: np.ndarray, rows: np.ndarray, known: np.ndarray, texts: list[bytes] | None = None) -> pa.RecordBatch:
+    """Rows for the shards: one for each ``shard`` that gets any of ``rows``, with an even share of
+    ``known``, which any shard can pass on, and the joined ``texts`` of its rows."""
+    order = np.argsort(shard, kind="stable")
+    own, first = np.unique(shard[order], return_index=True)
+    chosen = np.split(order, first[1:]) if len(order) else []
+    columns = {
+        "shard": pa.array(own, pa.int32()),
+        "rows": pa.array([ta.packed(rows[x]) for x in chosen], pa.binary()),
+        "known": pa.array([ta.packed(x) for x in np.array_split(known, len(chosen))] if chosen else [], pa.binary()),
+    }
+    if texts is not None:
+        joined = [b"".join([texts[k] for k in x.tolist()]) for x in chosen]
+        columns["texts"] = pa.array([zstandard.compress(x, 3) for x in joined], pa.binary())
+    return pa.record_batch(columns)

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ _GRAM = 40
 # anchor ``gram``.  A negative number marks a segment that stands for several known repeats
 # and is sent only to tell others of its content.
 _SEGMENT = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("first", "<i4"), ("windows", "<i4")])
-_PACKED = "shard int, segments binary, texts binary, known binary"
+_DEALT = "shard int, rows binary, known binary"
+_PART_BYTES = 1 << 20  # of text in one suffix array, or a single anchor's
 _SPANS = "doc_id long, gram long, first int, windows int"
 
 
@@ -47,31 +49,14 @@ def _anchored(texts: pa.Array, docs: np.ndarray) -> np.ndarray:
     return rows
 
 
-def _packed(rows: np.ndarray, texts: list[bytes] | None, known: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per shard with its segments, their texts, and a share of the known repeats."""
-    shard = (rows["gram"] % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1)).tolist()
-    even = np.linspace(0, len(known), shards + 1).astype(np.int64).tolist()
-    chosen = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-    joined = [b"".join([texts[k] for k in x.tolist()]) if texts else b"" for x in chosen]
-    return pa.record_batch(
-        {
-            "shard": np.arange(shards, dtype=np.int32),
-            "segments": pa.array([rows[x].tobytes() for x in chosen], pa.binary()),
-            "texts": pa.array(joined, pa.binary()),
-            "known": pa.array([known[a:b].tobytes() for a, b in zip(even, even[1:])], pa.binary()),
-        }
-    )
-
-
 def _share(rows: np.ndarray, keys: np.ndarray, texts: list[bytes] | None, shards: int) -> pa.RecordBatch:
-    """The segments packed for their shards, with equal keys combined: they are known repeats."""
+    """The segments for their shards, with equal keys combined: they are known repeats."""
     _, index, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     known = rows[counts[inverse] > 1]
     rows = rows[index]
     rows["windows"][counts > 1] *= -1
-    return _packed(rows, [texts[k] for k in index.tolist()] if texts else None, known, shards)
+    own = None if texts is None else [texts[k] for k in index.tolist()]
+    return anchors.dealt((rows["gram"] % np.uint64(shards)).astype(np.int64), rows, known, own)
 
 
 def _deal_anchors(shards: int):
@@ -114,7 +99,7 @@ def _deal_segments(shards: int):
 
 
 def _unpacked(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(b"".join(shard[x].to_pylist()), _SEGMENT).copy() for x in ("segments", "known"))
+    return ta.all_unpacked(shard["rows"], _SEGMENT), ta.all_unpacked(shard["known"], _SEGMENT)
 
 
 def _spans(rows: np.ndarray) -> pa.Table:
@@ -157,22 +142,46 @@ def repeated_windows(texts: list[bytes]) -> list[list[tuple[int, int]]]:
     return result
 
 
+def _parts(texts: list[bytes], grams: np.ndarray) -> Iterator[np.ndarray]:
+    """Numbers of the texts that can share windows, in parts of about _PART_BYTES.
+
+    Only texts with one anchor can, so a part has all texts of each of its anchors.  A text alone
+    with its anchor is left out: windows of one segment are never equal, since each would have
+    the anchor at another place."""
+    order = np.argsort(grams, kind="stable")
+    first = np.flatnonzero(np.diff(grams[order], prepend=grams[order][:1] + np.uint64(1)))
+    part, size = [], 0
+    for own in np.split(order, first[1:]):
+        if len(own) > 1:
+            part.append(own)
+            size += sum(len(texts[k]) for k in own.tolist())
+            if size >= _PART_BYTES:
+                yield np.concatenate(part)
+                part, size = [], 0
+    if part:
+        yield np.concatenate(part)
+
+
 def _repeated_segments(shard: pa.Table) -> pa.Table:
     """The windows of one shard's segments that occur more than once."""
     rows, known = _unpacked(shard)
-    joined, ends = b"".join(shard["texts"].to_pylist()), np.cumsum(np.abs(rows["windows"]) + LENGTH - 1)
-    texts = [joined[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+    joined = b"".join([zstandard.decompress(x) for x in shard["texts"].to_pylist()])
+    ends = np.cumsum(np.abs(rows["windows"]) + LENGTH - 1)
     numbers: dict[bytes, int] = {}
-    own = np.array([numbers.setdefault(x, len(numbers)) for x in texts], np.int64)
+    own = np.array([numbers.setdefault(joined[a:b], len(numbers)) for a, b in zip([0, *ends.tolist()], ends.tolist())], np.int64)
+    del joined
     copied = np.bincount(own)[own] > 1
     asks = rows["windows"] > 0
     found = [known, rows[copied & asks]]
-    if len(numbers) > 1 or not copied.all():
-        runs = repeated_windows(list(numbers))
-        alone = np.flatnonzero(~copied & asks)
-        parts = [(k, first, count) for k in alone.tolist() for first, count in runs[own[k]]]
-        if parts:
-            row, first, count = np.array(parts).T
+    texts, grams = list(numbers), np.zeros(len(numbers), np.uint64)
+    grams[own] = rows["gram"]
+    asking = np.full(len(texts), -1)
+    asking[own[~copied & asks]] = np.flatnonzero(~copied & asks)
+    for part in _parts(texts, grams):
+        runs = zip(asking[part].tolist(), repeated_windows([texts[k] for k in part.tolist()]))
+        places = [(row, first, count) for row, own_runs in runs if row >= 0 for first, count in own_runs]
+        if places:
+            row, first, count = np.array(places).T
             some = rows[row]
             some["first"] += first.astype(np.int32)
             some["windows"] = count
@@ -221,9 +230,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text")
     spans = F.collect_list(F.struct("gram", "first", "windows")).alias("spans")
-    anchored = docs.where("doc_id is not null and text is not null").mapInArrow(_deal_anchors(shards), _PACKED)
+    anchored = docs.where("doc_id is not null and text is not null").mapInArrow(_deal_anchors(shards), _DEALT)
     around = anchored.groupBy("shard").applyInArrow(_repeated_anchors, _SPANS).groupBy("doc_id").agg(spans)
-    segments = docs.join(around, "doc_id").select("doc_id", "text", "spans").mapInArrow(_deal_segments(shards), _PACKED)
+    segments = docs.join(around, "doc_id").select("doc_id", "text", "spans").mapInArrow(_deal_segments(shards), f"{_DEALT}, texts binary")
     repeats = segments.groupBy("shard").applyInArrow(_repeated_segments, _SPANS).groupBy("doc_id").agg(spans)
     cleaned = docs.join(repeats, "doc_id", "left").select("doc_id", _without_repeats(F.col("text"), F.col("spans")).alias("clean"))
     return cleaned.select("doc_id", "clean.*")

@@ -14,9 +14,9 @@ def _classes(symbols: np.ndarray, longest: int) -> list[tuple[int, np.ndarray]]:
     keys = np.zeros(len(symbols), np.uint64)
     for k in range(_FIRST):
         keys = keys << np.uint64(9) | padded[k : k + len(symbols)]
-    length, levels = _FIRST, [(1, symbols.astype(np.int64))]
+    length, levels = _FIRST, [(1, symbols.astype(np.int32))]
     while True:
-        own = np.unique(keys, return_inverse=True)[1] + 1
+        own = (np.unique(keys, return_inverse=True)[1] + 1).astype(np.int32)
         levels.append((length, own))
         if length >= longest:
             return levels

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 # Words are runs of anything but space, tab, line feed, vertical tab, form feed and return.
 _IN_WORD = np.ones(256, dtype=bool)
@@ -125,6 +126,33 @@ def starts_within(firsts: np.ndarray, length: int, count: int) -> np.ndarray:
     return left >= length
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one of each group of equal keys, in sorted order, and each key's group."""
+    order = np.argsort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    which = np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
+def packed(rows: np.ndarray) -> bytes:
+    """Numbers or records in compressed form, with equal bytes of all of them side by side."""
+    width = rows.dtype.itemsize
+    return zstandard.compress(np.ascontiguousarray(rows).view(np.uint8).reshape(-1, width).T.tobytes(), 3)
+
+
+def unpacked(data: bytes, kind: np.dtype | str) -> np.ndarray:
+    """The rows that ``packed`` compressed."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def all_unpacked(column: pa.ChunkedArray, kind: np.dtype | str) -> np.ndarray:
+    """The rows of all packed values of a column, one value after another."""
+    return np.concatenate([np.zeros(0, kind), *[unpacked(x, kind) for x in column.to_pylist()]])
+
+
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers ``start .. start + length - 1`` of every run, one run after another."""
     offsets = np.cumsum(lengths) - lengths
