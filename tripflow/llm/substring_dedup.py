@@ -38,6 +38,7 @@ _WIDTH = 40  # bytes of a segment's content: one for each word, two for each win
 _SEGMENT = np.dtype([("doc", "<i8"), ("first", "<i4"), ("windows", "u1"), ("anchor", "u1"), ("copied", "u1"), ("content", "u1", _WIDTH)])
 _SETTLED = np.dtype([("doc", "<i8"), ("first", "<i4"), ("windows", "u1")])
 _MATCHED = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("first", "<i4")])
+_DEALT = "shard int, rows binary, known binary"
 _PLACE = np.dtype([("doc", "<i8"), ("first", "<i4")])
 
 
@@ -92,20 +93,10 @@ def _deal(shards: int):
             own = np.cumsum(new) - 1
             settled = rows["doc"] > rows["doc"][np.flatnonzero(new)][own]
             rows["copied"] = np.bincount(own, settled)[own] > 0
-            asked = np.flatnonzero(~settled)
-            asked = asked[np.argsort(shard[asked], kind="stable")]
-            cuts = np.searchsorted(shard[asked], np.arange(shards + 1))
             known = np.zeros(int(settled.sum()), _SETTLED)
             for name in _SETTLED.names:
                 known[name] = rows[name][settled]
-            even = np.linspace(0, len(known), shards + 1).astype(np.int64)
-            yield pa.record_batch(
-                {
-                    "shard": np.arange(shards, dtype=np.int32),
-                    "segments": pa.array([rows[asked[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    "settled": pa.array([known[a:b].tobytes() for a, b in zip(even, even[1:])], pa.binary()),
-                }
-            )
+            yield anchors.dealt(shard[~settled], rows[~settled], known)
 
     return deal
 
@@ -148,8 +139,7 @@ def _matched_windows(rows: np.ndarray) -> np.ndarray:
 
 def _look_up(shard: pa.Table) -> pa.Table:
     """Matches of one shard: ``doc_id, first, matches`` with one bit per window from ``first``."""
-    rows = np.frombuffer(b"".join(shard["segments"].to_pylist()), _SEGMENT)
-    known = np.frombuffer(b"".join(shard["settled"].to_pylist()), _SETTLED)
+    rows, known = ta.all_unpacked(shard["rows"], _SEGMENT), ta.all_unpacked(shard["known"], _SETTLED)
     found = _matched_windows(rows)
     hit = found > 0
     return pa.table(
@@ -183,19 +173,9 @@ def _deal_matched(shards: int):
             rows = np.concatenate([np.zeros(0, _MATCHED), *found])
             earlier = _has_earlier(rows)
             known, asked = rows[earlier], rows[~earlier]
-            shard = (asked["hash"] % np.uint64(shards)).astype(np.int64)
-            asked = asked[np.argsort(shard, kind="stable")]
-            cuts = np.searchsorted(np.sort(shard), np.arange(shards + 1))
-            even = np.linspace(0, len(known), shards + 1).astype(np.int64)
             places = np.zeros(len(known), _PLACE)
             places["doc"], places["first"] = known["doc"], known["first"]
-            yield pa.record_batch(
-                {
-                    "shard": np.arange(shards, dtype=np.int32),
-                    "windows": pa.array([asked[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    "settled": pa.array([places[a:b].tobytes() for a, b in zip(even, even[1:])], pa.binary()),
-                }
-            )
+            yield anchors.dealt((asked["hash"] % np.uint64(shards)).astype(np.int64), asked, places)
 
     return deal
 
@@ -210,8 +190,7 @@ def _has_earlier(rows: np.ndarray) -> np.ndarray:
 
 def _confirm(shard: pa.Table) -> pa.Table:
     """The windows of one shard that an earlier document has: ``doc_id, first``."""
-    rows = np.frombuffer(b"".join(shard["windows"].to_pylist()), _MATCHED)
-    known = np.frombuffer(b"".join(shard["settled"].to_pylist()), _PLACE)
+    rows, known = ta.all_unpacked(shard["rows"], _MATCHED), ta.all_unpacked(shard["known"], _PLACE)
     rows = rows[_has_earlier(rows)]
     return pa.table({"doc_id": np.concatenate([rows["doc"], known["doc"]]), "first": np.concatenate([rows["first"], known["first"]])})
 
@@ -258,7 +237,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     named = docs.where("doc_id is not null")  # the same on both joins, so texts move once
     matches = (
         named.where("text is not null")
-        .mapInArrow(_deal(shards), "shard int, segments binary, settled binary")
+        .mapInArrow(_deal(shards), _DEALT)
         .groupBy("shard")
         .applyInArrow(_look_up, "doc_id long, first int, matches int")
         .groupBy("doc_id")
@@ -267,7 +246,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     repeats = (
         named.join(matches, "doc_id")
         .select("doc_id", "text", "matches")
-        .mapInArrow(_deal_matched(shards), "shard int, windows binary, settled binary")
+        .mapInArrow(_deal_matched(shards), _DEALT)
         .groupBy("shard")
         .applyInArrow(_confirm, "doc_id long, first int")
         .groupBy("doc_id")
