@@ -24,7 +24,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -33,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tripflow.llm import text_arrays as ta
 from tripflow.llm.storage import bounded_batches, new_table_path, stored
@@ -43,63 +42,114 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_TOKENS = 1 << 18
 LANES = 1024
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 1_000_000
+_PIECE_BYTES = 2 << 20
 _LOW = np.uint64(1 << 31)
 _WORD_BITS = np.uint64(32)
 
 
-# A comma or full stop that closes a word, seen apart from it.
-_CLOSING = re.compile(r"(?<=[a-z0-9à-öø-ÿ])[,.](?=[ \n])")
+_SPECIAL = b"<|"  # begins the special tokens, which must keep their case
+_PLAIN = re.compile("[a-zà-öø-ÿ]+")
+_BATCH_WORDS = 1000
 
 
-def _words(text: str) -> list[str]:
-    """Pieces of a text that the tokenizer encodes alike alone and in the text.  It lower-cases
-    letters and parts words from punctuation itself; doing so first leaves fewer different
-    pieces.  A text that may spell out special tokens keeps its case."""
-    if "<|" not in text:
-        text = text.encode().lower().decode()  # bytes lower-case A-Z alone
-    return _CLOSING.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+def _parts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every part of the texts that the tokenizer encodes alike alone and in its
+    text, and for each text the number of its first part.  Parts are words; a comma or full stop
+    that closes one is a part of its own, which leaves fewer different ones."""
+    starts, ends, firsts = ta.word_spans(data, bounds)
+    padded = np.concatenate([np.zeros(2, np.uint8), data])
+    last, before, lead = padded[ends + 1], padded[ends], padded[ends - 1]
+    plain = ((before >= ord("a")) & (before <= ord("z"))) | ((before >= ord("0")) & (before <= ord("9")))
+    accented = (lead == 0xC3) & (before >= 0xA0) & (before <= 0xBF) & (before != 0xB7)  # à to ÿ, without ÷
+    closed = ((last == ord(",")) | (last == ord("."))) & ((plain & (ends - starts > 1)) | (accented & (ends - starts > 2)))
+    at = np.flatnonzero(closed)
+    firsts = firsts + np.searchsorted(at, firsts)
+    return np.insert(starts, at + 1, ends[at] - 1), np.insert(ends, at, ends[at] - 1), firsts
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that ignores A-Z case and whose tokens cross neither
     white space nor the edge between a word and punctuation, so each distinct word is encoded
-    once and looked up from then on."""
+    once and looked up by its hash from then on."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.numbers: dict[str, int] = {}
-        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.tokenizer, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # Words of nothing but small letters need no normalising, and are parted by white space.
+        self.plain.normalizer = normalizers.Sequence([])
+        alone = [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(alone)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        # Sorted hashes of the known words, and where each one's ids lie.
+        self.hashes, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def _forget(self) -> None:
         """Keep the words met first, which are the frequent ones."""
-        self.numbers = dict(islice(self.numbers.items(), _KNOWN_WORDS // 2))
-        self.bounds = self.bounds[: len(self.numbers) + 1]
-        self.ids = self.ids[: self.bounds[-1]]
-
-    def _learn(self, words: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        ends = self.bounds[-1] + np.cumsum([len(x) for x in found])
-        self.bounds = np.concatenate([self.bounds, ends])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
-
-    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each text closed by ``end_id``, and their numbers."""
-        split = [_words(x or "") for x in texts]
-        words = [x for own in split for x in own]
-        if len(self.numbers) > _KNOWN_WORDS:
+        half = np.sort(self.begins)[len(self.begins) // 2]
+        kept = self.begins < half
+        self.hashes, self.begins, self.sizes = self.hashes[kept], self.begins[kept], self.sizes[kept]
+        self.ids = self.ids[:half]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and their numbers."""
+        alone = np.array([_PLAIN.fullmatch(x) is None for x in words], bool)
+        letters = [x for x, other in zip(words, alone.tolist()) if not other]
+        joined = [" ".join(letters[k : k + _BATCH_WORDS]) for k in range(0, len(letters), _BATCH_WORDS)]
+        found = [x.ids for x in self.plain.encode_batch_fast(joined, add_special_tokens=False)]
+        plain = np.array([i for x in found for i in x], np.uint32)
+        others = [words[k] for k in np.flatnonzero(alone).tolist()]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        sizes = np.zeros(len(words), np.int64)
+        sizes[~alone] = np.diff(np.flatnonzero(self.closes[plain]), prepend=-1)
+        sizes[alone] = [len(x) for x in found]
+        ids, own = np.zeros(int(sizes.sum()), np.uint32), np.repeat(alone, sizes)
+        ids[~own], ids[own] = plain, [i for x in found for i in x]
+        return ids, sizes
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        if len(self.hashes) > _KNOWN_WORDS:
             self._forget()
-        if new := list(dict.fromkeys(x for x in words if x not in self.numbers)):
-            self._learn(new)
-        number = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        lengths = self.bounds[number + 1] - self.bounds[number]
-        last = np.cumsum([len(x) for x in split])
-        sizes = np.diff(np.concatenate([[0], np.cumsum(lengths)[last - 1]])) + 1
+        ids, sizes = self._encode_words(words)
+        begins = len(self.ids) + np.cumsum(sizes) - sizes
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.begins, self.sizes = np.concatenate([self.begins, begins])[order], np.concatenate([self.sizes, sizes])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.hashes, hashes)
+        found = np.concatenate([self.hashes, np.zeros(1, np.uint64)])[place] == hashes
+        return np.flatnonzero(~found | (place == len(self.hashes)))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text closed by ``end_id``, and their numbers."""
+        data, bounds = ta.text_bytes(texts)
+        lower = ta.lower_ascii(data)
+        if _SPECIAL in (joined := data.tobytes()):
+            for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+                if _SPECIAL in joined[a:b]:
+                    lower[a:b] = data[a:b]
+        starts, ends, firsts = _parts(lower, bounds)
+        hashes = ta.span_hashes(lower, starts, ends)
+        first, which = ta.distinct(hashes)
+        words = hashes[first]
+        if len(new := self._unknown(words)):
+            joined, at = lower.tobytes(), first[new]
+            self._learn(words[new], [joined[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            if len(again := self._unknown(words)):  # forgotten for the new ones
+                at = first[again]
+                self._learn(words[again], [joined[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+        place = np.searchsorted(self.hashes, words)
+        lengths = self.sizes[place][which]
+        sizes = np.diff(np.concatenate([[0], np.cumsum(lengths)])[firsts]) + 1
         ids = np.full(int(sizes.sum()), end_id, np.uint32)
         text_ids = np.ones(len(ids), bool)
         text_ids[np.cumsum(sizes) - 1] = False
-        ids[text_ids] = self.ids[ta.runs(self.bounds[number], lengths)]
+        ids[text_ids] = self.ids[ta.runs(self.begins[place][which], lengths)]
         return ids, sizes
 
 
@@ -117,8 +167,8 @@ def token_ids(text: Column, tokenizer_path: str, end_id: int = END_ID, kind: str
     def encode(column: pa.Array) -> pa.Array:
         tokenizer = _word_tokenizer(tokenizer_path)
         result: list[bytes] = []
-        for piece in ta.pieces(column):
-            ids, sizes = tokenizer.encode(piece.to_pylist(), end_id)
+        for piece in ta.pieces(column, _PIECE_BYTES):
+            ids, sizes = tokenizer.encode(piece, end_id)
             ends = np.cumsum(sizes) * width
             joined = ids.astype(kind).tobytes()
             result += [joined[b - n * width : b] for b, n in zip(ends.tolist(), sizes.tolist())]
