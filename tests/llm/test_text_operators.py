@@ -212,3 +212,21 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     ]
     assert [x.count() for x in results] == [0] * len(results)
     assert decontamination.drop_contaminated(docs, items).count() == len(TEXTS)
+
+
+def test_mix_with_sources_of_weight_zero(spark):
+    rows = [(k, "" if k < 4 else "some words here", "abcd"[k % 4]) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter()
+    for row in source_mixing.training_mix(source_mixing.sized_documents(docs, ["doc_id", "source"]), weights=((0, 2), 0, 1, 1)).collect():
+        taken[row["row"]["source"]] += row["taken"]
+    assert taken["b"] == 0 and min(taken[x] for x in "acd") > 0
+    assert source_mixing.mix_documents(docs, weights=(0,)).count() == 0
+
+
+def test_many_findings_in_one_text_are_found_quickly(spark):
+    keys = [hashlib.sha256(str(k).encode()).hexdigest() for k in range(3_000)]  # made up for the test
+    docs = spark.createDataFrame([(1, "token=" + " token=".join(keys))], "doc_id long, text string")
+    found = secret_scan.findings(docs).collect()
+    assert [x["finding"] for x in found] == keys
+    assert found[0]["before"] == "token=" and found[1]["before"].endswith(" token=")

@@ -21,8 +21,10 @@ THRESHOLD = 0.5
 MOST_LABELLED = 20_000  # findings of each class that the forest is trained on
 DICTIONARY_WORDS = 400
 _RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
-# The 160 characters before a run, or all if there are fewer.  They may hold other runs.
-_LEFT = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})(?<=(\A[\s\S]{0,159}|[\s\S]{160}))[A-Za-z0-9+/_-]+"
+# The 160 characters before a run, which may hold other runs.  Line feeds put before each text
+# let the first runs have as many.
+_LEFT = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})(?<=([\s\S]{160}))[A-Za-z0-9+/_-]+"
+_MARGIN = "\n" * 160
 # Of these, the begin of the word that holds the run, and up to two words before it.
 _BEFORE = r"(?:\S{1,60}[ \t]{1,3}){0,2}\S*\z"
 # Formats that are secrets for sure: an access key id, a private token, a named credential.
@@ -40,7 +42,8 @@ def findings(docs: DataFrame) -> DataFrame:
     """Every candidate in the texts: ``doc_id, before`` (what stands left of it, with up to two
     words) and ``finding``.  A word can hold several.  NULL and empty texts have none; repeats
     are kept."""
-    left, runs = (F.regexp_extract_all("text", F.lit(pattern), F.lit(group)) for pattern, group in ((_LEFT, 1), (_RUN, 0)))
+    text = F.concat(F.lit(_MARGIN), "text")
+    left, runs = (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for pattern, group in ((_LEFT, 1), (_RUN, 0)))
     found = docs.select("doc_id", F.inline(F.arrays_zip(left.alias("left"), runs.alias("finding"))))
     return found.select("doc_id", F.regexp_extract("left", _BEFORE, 0).alias("before"), "finding")
 

@@ -43,7 +43,7 @@ END_ID = 2
 BLOCK_TOKENS = 1 << 18
 LANES = 1024
 _KNOWN_WORDS = 1_000_000
-_PIECE_BYTES = 2 << 20
+_PIECE_BYTES = 1 << 20
 _LOW = np.uint64(1 << 31)
 _WORD_BITS = np.uint64(32)
 
