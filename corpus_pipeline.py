@@ -48,9 +48,12 @@ def write_training_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Write the documents as token blocks, in the order in which ``docs`` lie in their files,
     and return where each one is: ``doc_id, start, n_tokens, ids_crc32``."""
     path = new_table_path(spark)
-    place = (F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    ordered = docs.select("doc_id", "text", place[0].alias("file"), place[1].alias("row"))
-    token_blocks.write_tokens(ordered, path, token_blocks.default_tokenizer(), order=("file", "row"))
+    # Files are numbered by the task that wrote them, with at least five digits, so their names
+    # alone sort wrongly from the hundred thousandth on.
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    ordered = docs.select("doc_id", "text", task.alias("task"), name.alias("file"), F.col("_metadata.row_index").alias("row"))
+    token_blocks.write_tokens(ordered, path, token_blocks.default_tokenizer(), order=("task", "file", "row"))
     return token_blocks.token_index(token_blocks.read_tokens(spark, path))
 
 

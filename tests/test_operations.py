@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
-from tripflow.operators import feed
+from tripflow.operators import feed, profiling
 from tripflow.plans import cleaning, dashboard, deliveries, forecasts, occupancy, reports, staging
 from tripflow.sources.tables import read_feed_lines, read_trips, zone_lookup_scan, zone_scan
 from trip_rows import raw_frame, raw_trip
@@ -126,3 +126,14 @@ def test_demand_forecast_without_trips(spark, sf_dir):
     clean = cleaning.clean_trips(read_trips(spark, sf_dir)).limit(0)
     found = forecasts.zone_demand_forecast(clean, zone_lookup_scan(spark, sf_dir), date(2020, 12, 1), date(2020, 12, 2))
     assert found.agg(F.sum("forecast"), F.sum("actual"), F.count("*")).first()[:] == (0.0, 0, 265 * 48)
+
+
+def test_quartiles_of_many_values_equal_ranking_them_all(spark):
+    values = [(k * 7919 % 100_003 - 50_000) / 8 for k in range(60_000)]
+    rows = [(v, 5.0, None if k % 3 else 1) for k, v in enumerate(values)] + [(-0.0, 5.0, 2), (float("inf"), 5.0, 2)]
+    df = spark.createDataFrame(rows, "many double, one double, few int")
+    found = {r["column_name"]: r for r in profiling.summary_stats(df).collect()}
+    for name, own in {"many": sorted(r[0] for r in rows), "one": [5.0] * len(rows), "few": sorted(r[2] for r in rows if r[2])}.items():
+        want = [own[max(0, -(-len(own) * k // 4) - 1)] for k in (1, 2, 3)]
+        assert [found[name][x] for x in ("p25", "p50", "p75")] == want
+        assert found[name]["non_null"] == len(own)

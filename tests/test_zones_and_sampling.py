@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.functions.lambert import ZONE_GRID
-from tripflow.operators.sampling import capped_sample, number_copies
+from tripflow.operators.sampling import capped_sample, number_copies, sample_records
 from tripflow.plans.reports import distance_time_points
 from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.zones import zone_area_layer
@@ -109,3 +109,16 @@ def test_draws_are_distinct_positions_in_chunks():
     assert (out.request_id != 4).all()
     again = pd.concat(draw_positions(25, 42)(iter([batch])))
     assert sorted(map(tuple, again.values.tolist())) == sorted(map(tuple, out.values.tolist()))
+
+
+def test_records_with_copies_are_drawn_evenly(spark):
+    rows = [(k // 3 if k < 30_000 else k,) for k in range(60_000)]  # half of all rows come in threes
+    df = spark.createDataFrame(rows, "record long")
+    drawn = sample_records(df, 3_000, 7, ["record"])
+    again = sample_records(df.repartition(7), 3_000, 7, ["record"])
+    found = sorted(r[0] for r in drawn.collect())
+    assert len(found) == 3_000 and found == sorted(r[0] for r in again.collect())
+    assert 0.42 < sum(r < 10_000 for r in found) / 3_000 < 0.58
+    assert max(found.count(r) for r in set(found)) <= 3
+    same = spark.createDataFrame([(1,)] * 5_000 + [(2,)], "record long")
+    assert sample_records(same, 100, 7, ["record"]).count() == 100

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import aggregates as agg
 from tripflow.operators.filters import pickup_date_range
-from tripflow.operators.sampling import capped_sample, number_copies
+from tripflow.operators.sampling import sample_records
 from tripflow.operators.selection import (
     DEFAULT_SELECTION,
     Selection,
@@ -85,12 +85,8 @@ def distance_time_points(
     """
     names = ["trip_id"] if "trip_id" in clean.columns else SCATTER_COLUMNS
     rows = selection_filter(clean, selection).select(*dict.fromkeys([*names, *SCATTER_COLUMNS]))
-    # The sample counts its input before cutting it, so the numbered units are written once
-    # to the shared checkpoint folder instead of being recomputed, shuffle included.
-    shared_dir(rows.sparkSession)
-    units = number_copies(rows).checkpoint()
-    sample = capped_sample(units, n, seed, [*names, "copy"])
-    return sample.select(*SCATTER_COLUMNS)
+    shared_dir(rows.sparkSession)  # the few rows that it draws from are written there
+    return sample_records(rows, n, seed, names).select(*SCATTER_COLUMNS)
 
 
 def velocity_by_hour(flagged: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers for the Parquet tables of a data folder and the generic scan and sink helpers."""
+"""Readers for the Parquet tables of a data folder and the table sink."""
 
 from __future__ import annotations
 
@@ -7,14 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.session import table_path
 
 
-def parquet_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a Parquet file or folder; with ``schema`` the footer types are not trusted."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 _TABLE_ENTRIES = ("part-", "_SUCCESS", "_temporary", "_spark_metadata", "_committed_", "_started_", ".")
 
 
