@@ -81,17 +81,17 @@ def _telling(own: Counter, other: Counter, most: int = 300) -> list[bytes]:
 
 
 def train_dictionaries(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
-    """The content of both dictionaries: the words that tell the class, then the words that
-    both classes share.  The first parts have equal lengths, so shared words cost the same
-    with either dictionary."""
+    """The content of both dictionaries: words that both classes share, then those that tell the
+    class, the surest last, where a match takes fewest bytes.  The last parts have equal lengths,
+    so shared words cost the same with either dictionary."""
     own, other = _contexts(toxic), _contexts(ordinary)
-    parts = [b" " + b" ".join(_telling(a, b)) for a, b in ((own, other), (other, own))]
+    parts = [b" " + b" ".join(_telling(a, b)[::-1]) + b" " for a, b in ((own, other), (other, own))]
     size, other_size = max(1, own.total()), max(1, other.total())
     share = {x: min(own[x] / size, other[x] / other_size) for x in own.keys() & other.keys()}
     shared = b" " + b" ".join(sorted(share, key=lambda x: (-share[x], x))[1_999::-1])
     length = max(64, *map(len, parts))
     padding = np.random.default_rng(1).integers(0x80, 0xFF, length, dtype=np.uint8).tobytes()
-    return ToxicityModel(*(padding[len(x) :] + x + shared for x in parts))
+    return ToxicityModel(*(shared + padding[len(x) :] + x for x in parts))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -105,10 +105,10 @@ def _lengths(compressor: zstandard.ZstdCompressor, data: bytes, spans: np.ndarra
 
 
 def saved_bytes(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """For every text: a one, the log counts of its windows by bytes saved (2 to MOST_SAVED),
+    """For every text: a one, the log counts of its windows by bytes saved (1 to MOST_SAVED),
     and the log count of all its windows.  The whole text is covered."""
     toxic, ordinary = _compressor(model.toxic_words), _compressor(model.ordinary_words)
-    rows = [np.zeros((0, MOST_SAVED + 1))]
+    rows = [np.zeros((0, MOST_SAVED + 2))]
     for piece in ta.pieces(texts):
         data, bounds = ta.text_bytes(piece)
         sizes = np.diff(bounds)
@@ -116,13 +116,13 @@ def saved_bytes(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
         owner = np.repeat(np.arange(len(sizes)), windows)
         at = (np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)) * WINDOW
         spans = np.stack([bounds[owner] + at, np.minimum(WINDOW + OVERLAP, sizes[owner] - at)], axis=1).astype(np.uint64)
-        counts = np.zeros((len(sizes), MOST_SAVED + 1))
+        counts = np.zeros((len(sizes), MOST_SAVED + 2))
         counts[:, 0], counts[:, -1] = np.e - 1, windows
         if len(spans):
             joined = ta.lower_ascii(data).tobytes()
             saved = np.clip(_lengths(ordinary, joined, spans) - _lengths(toxic, joined, spans), 0, MOST_SAVED)
-            hits = saved >= 2
-            np.add.at(counts, (owner[hits], saved[hits] - 1), 1)
+            hits = saved > 0
+            np.add.at(counts, (owner[hits], saved[hits]), 1)
         rows.append(np.log1p(counts))
     return np.concatenate(rows)
 
@@ -157,7 +157,7 @@ def train(texts: DataFrame) -> ToxicityModel:
         return pa.array(list(saved_bytes(column, model)), pa.list_(pa.float64()))
 
     rows = texts.select(measured("text").alias("x"), "toxic").orderBy("toxic", F.xxhash64("x")).toArrow()
-    features = np.array(rows["x"].to_pylist()).reshape(-1, MOST_SAVED + 1)
+    features = np.array(rows["x"].to_pylist()).reshape(-1, MOST_SAVED + 2)
     return ToxicityModel(model.toxic_words, model.ordinary_words, calibrate(features, rows["toxic"].to_numpy()))
 
 
