@@ -31,8 +31,11 @@ def _holds_only_table_output(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier table written there.
+def parquet_overwrite(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, only_given_parts: bool = False
+) -> None:
+    """Write ``df`` as Parquet at ``path``, replacing an earlier table written there, or, with
+    ``only_given_parts``, only those of its partitions that ``df`` has rows for.
 
     Only a folder that holds nothing but an earlier table's files is replaced; any other
     content at ``path`` stops the write, so a mistyped path never loses unrelated files.
@@ -47,7 +50,7 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None =
     previous = spark.conf.get(key, None)
     spark.conf.set(key, "TIMESTAMP_MICROS")
     try:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if only_given_parts else "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
