@@ -41,10 +41,22 @@ def _contains(polygon: Polygon, point: np.ndarray) -> bool:
 
 
 def _edges(polygons: list[Polygon]) -> tuple[np.ndarray, np.ndarray]:
-    """Begin and way of every edge; a ring is closed whether or not its last corner is its first."""
+    """Begin and end of every edge; a ring is closed whether or not its last corner is its first."""
     begins = np.concatenate([ring for polygon in polygons for ring in polygon])
-    ends = np.concatenate([np.roll(ring, -1, axis=0) for polygon in polygons for ring in polygon])
-    return begins, ends - begins
+    return begins, np.concatenate([np.roll(ring, -1, axis=0) for polygon in polygons for ring in polygon])
+
+
+def _from_box(low: np.ndarray, high: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    """Squared distances of boxes from ``low`` to ``high`` from the box around all ``corners``."""
+    apart = np.maximum(corners.min(axis=0) - high, low - corners.max(axis=0))
+    return (np.maximum(apart, 0) ** 2).sum(axis=1)
+
+
+def _facing(begins: np.ndarray, ends: np.ndarray, corners: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and way of the edges that may lie within ``reach``, a squared distance, of an area with
+    these ``corners``."""
+    near = _from_box(np.minimum(begins, ends), np.maximum(begins, ends), corners) <= reach
+    return begins[near], (ends - begins)[near]
 
 
 def _cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -61,11 +73,19 @@ def _nearest(points: np.ndarray, begins: np.ndarray, ways: np.ndarray) -> float:
 
 def gap(a: list[Polygon], b: list[Polygon]) -> float:
     """The shortest straight line between two areas; 0 if they touch, overlap or hold each other."""
-    if any(_contains(p, q[0][0]) or _contains(q, p[0][0]) for p in a for q in b):
-        return 0.0
-    begins, ways = _edges(a)
-    other_begins, other_ways = _edges(b)
-    smallest = np.inf
+    (begins, ends), (other_begins, other_ends) = _edges(a), _edges(b)
+    from_other = _from_box(begins, begins, other_begins)
+    if _from_box(begins.min(axis=0)[None], begins.max(axis=0)[None], other_begins)[0] == 0:
+        if any(_contains(p, q[0][0]) or _contains(q, p[0][0]) for p in a for q in b):
+            return 0.0
+    # Two corners that face each other bound the gap, which leaves few edges to compare.
+    corner = begins[from_other.argmin()]
+    corner = other_begins[((other_begins - corner) ** 2).sum(axis=1).argmin()]
+    reach = ((begins - corner) ** 2).sum(axis=1).min()
+    corners = begins
+    begins, ways = _facing(begins, ends, other_begins, reach)
+    other_begins, other_ways = _facing(other_begins, other_ends, corners, reach)
+    smallest = reach
     step = max(1, _PAIRS // len(other_begins))
     for k in range(0, len(begins), step):
         begin, way = begins[k : k + step], ways[k : k + step]
