@@ -148,6 +148,17 @@ def test_curriculum_moves_a_source_to_the_end(spark):
     assert order[:500].count("a") > 400 and order[-500:].count("b") > 400
 
 
+def test_mix_job_follows_the_curriculum(spark, tmp_path):
+    rows = [(k, "w w", "abc"[k % 3]) for k in range(6000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = source_mixing.source_mix_job(spark, str(tmp_path)).collect()
+    firsts = [x["positions"][0] if x["positions"] else 2 for x in mixed]
+    assert firsts == sorted(firsts) and sorted(x["doc_id"] for x in mixed) == list(range(6000))
+    uses = sorted((at, "abc"[x["doc_id"] % 3]) for x in mixed for at in x["positions"])
+    early, late = (Counter(source for _, source in part) for part in (uses[:1000], uses[-1000:]))
+    assert early["a"] > 1.5 * late["a"] and late["b"] > 1.5 * early["b"] and late["c"] > 1.2 * early["c"]
+
+
 def test_toxic_words_raise_the_score(spark):
     plain = [" ".join(f"{a}{b}" for a, b in zip("lorem ipsum dolor amet".split() * 5, str(hashlib.md5(str(k).encode()).hexdigest()))) for k in range(400)]
     rows = [(x + (f" grumblefoot {x[:9]} grumblefoot {x[9:15]}" if k % 4 == 0 else ""), int(k % 4 == 0)) for k, x in enumerate(plain)]

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tripflow.sources.tables import read_table
 
-WEIGHTS = (3.0, 1.0, 2.0)  # of the sources in code point order, repeating
+# Weights at the start and the end of training, of the sources in code point order, repeating.
+# Their means 3, 1 and 2 set the shares; the first source gives way to the others.
+WEIGHTS = ((4.0, 2.0), (0.5, 1.5), (1.5, 2.5))
 TOTAL_SHARE = 1.5  # words in the mix over words in all documents
 MOST_REPEATS = 2  # times a source, and each of its documents, may be used
 _SLICES = 4_096
@@ -118,6 +120,7 @@ def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, total_share: float
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of every document: ``doc_id, size, source_size, target,
-    taken, positions``."""
+    taken, positions``, in the order in which training first uses them.  Unused ones come last."""
     docs = sized_documents(read_table(spark, data_dir, "documents"), ["doc_id"])
-    return training_mix(docs).select("row.doc_id", "size", "source_size", "target", "taken", "positions")
+    mixed = training_mix(docs).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "place")
+    return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "positions")
