@@ -17,7 +17,7 @@ from tripflow.sources.csv_files import csv_glob_scan, stage_csv
 from tripflow.sources.schemas import TRIP_COLUMNS
 from tripflow.sources.tables import read_feed_lines, read_trips
 from tripflow.streaming.feed_ingest import ingest_feed
-from tripflow.streaming.trips import clean_trip_stream, monthly_orders_stream
+from tripflow.streaming.trips import clean_trip_stream, monthly_orders_stream, streaming_monthly_orders_job
 
 
 def _rows(df):
@@ -287,3 +287,13 @@ def test_streams_start_anew_when_a_file_was_replaced_but_not_when_files_are_adde
     deliver("a b+1.parquet", 4)
     third, other = result()
     assert third == [3, 4] and other != folder
+
+
+def test_stream_jobs_read_many_small_files_in_one_batch(spark, sf_dir, tmp_path):
+    from tripflow.session import stream_dir
+
+    trips = f"{tmp_path}/trip_records.parquet"
+    spark.read.parquet(f"{sf_dir}/trip_records.parquet").repartition(5).write.parquet(trips)
+    got = streaming_monthly_orders_job(spark, str(tmp_path)).count()
+    batches = os.listdir(f"{stream_dir(spark, 'streaming_monthly_orders', str(tmp_path), trips)}/checkpoint/commits")
+    assert got > 0 and [x for x in batches if x.isdigit()] == ["0"]

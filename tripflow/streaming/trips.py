@@ -22,7 +22,7 @@ from tripflow.streaming.sources import parquet_stream
 
 
 def clean_trip_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """Clean raw trip files continuously into a Parquet table at ``output``.
 
@@ -51,7 +51,7 @@ def monthly_orders_stream(
     output: str,
     checkpoint: str,
     selection: Selection = DEFAULT_SELECTION,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Keep a selection's monthly orders, income and trips current as raw trips arrive.
 
@@ -164,4 +164,4 @@ def streaming_clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_monthly_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = table_path(data_dir, "trip_records")
     base = stream_dir(spark, "streaming_monthly_orders", data_dir, trips)
-    return monthly_orders_stream(spark, trips, f"{base}/out", f"{base}/checkpoint")
+    return monthly_orders_stream(spark, trips, f"{base}/out", f"{base}/checkpoint", max_files_per_trigger=None)
