@@ -39,7 +39,7 @@ def selection_report_stream(
     output: str,
     checkpoint: str,
     lateness: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Append each newly submitted request's monthly report to the table at ``output``.
@@ -77,4 +77,4 @@ def streaming_selection_reports_job(spark: SparkSession, data_dir: str) -> DataF
     trips = input_version(spark, table_path(data_dir, "trip_records"))
     base = stream_dir(spark, f"streaming_selection_reports/{trips}", data_dir, requests)
     answers = write_selection_answers(clean_trips(read_trips(spark, data_dir)), f"{base}/answers")
-    return selection_report_stream(spark, answers, requests, f"{base}/out", f"{base}/checkpoint")
+    return selection_report_stream(spark, answers, requests, f"{base}/out", f"{base}/checkpoint", max_files_per_trigger=None)
