@@ -154,3 +154,4 @@ def test_scatter_draws_are_spread_over_tasks(spark, mid_dir):
 
     plan = selection_scatter_samples_job(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+    assert "SortMergeJoin" not in plan  # drawn rows aren't shuffled to meet the trips
