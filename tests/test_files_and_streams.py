@@ -297,3 +297,13 @@ def test_stream_jobs_read_many_small_files_in_one_batch(spark, sf_dir, tmp_path)
     got = streaming_monthly_orders_job(spark, str(tmp_path)).count()
     batches = os.listdir(f"{stream_dir(spark, 'streaming_monthly_orders', str(tmp_path), trips)}/checkpoint/commits")
     assert got > 0 and [x for x in batches if x.isdigit()] == ["0"]
+
+
+def test_lines_of_one_delivery_are_checked_by_several_tasks(spark, sf_dir, tmp_path, monkeypatch):
+    from tripflow.streaming import feed_ingest
+
+    monkeypatch.setattr(feed_ingest, "LINES_PER_TASK", 20)
+    lines = read_feed_lines(spark, sf_dir).where("file_name like '%2020-02%'")
+    lines.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    feed_ingest.ingest_feed(spark, f"{tmp_path}/landing", f"{tmp_path}/staged", f"{tmp_path}/checkpoint")
+    assert len([x for x in os.listdir(f"{tmp_path}/staged/batch=0/kind=accepted") if x.startswith("part-")]) > 1
