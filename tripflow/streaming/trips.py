@@ -158,7 +158,7 @@ def months_by_watermark(counts: DataFrame, lateness: str, year: int) -> DataFram
 def streaming_clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = table_path(data_dir, "trip_records")
     base = stream_dir(spark, "streaming_clean_trips", data_dir, trips)
-    return clean_trip_stream(spark, trips, f"{base}/out", f"{base}/checkpoint")
+    return clean_trip_stream(spark, trips, f"{base}/out", f"{base}/checkpoint", max_files_per_trigger=None)
 
 
 def streaming_monthly_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
