@@ -28,6 +28,16 @@ def test_links_equal_brute_force(spark):
         assert (found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (0, k, True)
 
 
+def test_a_label_of_few_vectors_is_compared_whole(spark):
+    """Also where the table has many labels: all links just at the wanted cosine are found."""
+    rng = np.random.default_rng(5)
+    one, other = (np.linalg.qr(rng.standard_normal((1200, 32, 2)))[0].transpose(2, 0, 1))
+    near = np.concatenate([one, 0.931 * one + np.sqrt(1 - 0.931**2) * other])
+    rows = [(k, x.tolist(), k % 1200 // 20) for k, x in enumerate(near)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {x["vec_id"]: x["component_id"] for x in found.collect()} == {k: k % 1200 for k in range(2400)}
+
+
 def test_stages_run_in_order_and_keep_the_columns(spark, tmp_path):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -7,15 +7,19 @@ estimate comes within the bound of the wanted cosine are computed exactly.
 
 Candidates meet in buckets of equal bits of rotated signs, in several tables.  Their number
 follows from the wanted cosine: a pair just at it is missed with a probability of MISSED at
-most, closer pairs less.  A bucket with very many vectors is compared in blocks.
+most, closer pairs less.  Bits and tables follow from the vectors of each label, since only
+these meet; a label of few vectors is one bucket.  A bucket with very many vectors is compared
+in blocks.
 """
 
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +34,26 @@ BLOCK_ROWS = 2_048
 _DEVIATIONS = 4.0  # of the estimate's error that the bound allows for
 
 
+@cache
 def rotation(dimensions: int, number: int) -> np.ndarray:
     """A random orthogonal matrix, the same for everyone."""
     return np.linalg.qr(np.random.default_rng([dimensions, number]).standard_normal((dimensions, dimensions)))[0]
 
 
 def table_plan(rows: int, least_cosine: float) -> tuple[int, int]:
-    """Bits of a bucket and number of tables for so many vectors."""
-    bits = min(24, max(4, round(math.log2(max(1, rows) / BUCKET_ROWS))))
+    """Bits of a bucket and number of tables for a label of so many vectors."""
+    if rows <= BLOCK_ROWS:
+        return 0, 1
+    bits = min(24, round(math.log2(rows / BUCKET_ROWS)))
     together = (1 - math.acos(least_cosine) / math.pi) ** bits
     return bits, math.ceil(math.log(MISSED) / math.log(1 - together))
 
 
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as rows."""
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
@@ -57,20 +69,21 @@ def codes(vectors: np.ndarray, bits: int, tables: int) -> tuple[np.ndarray, np.n
     return np.packbits(rotated > 0, axis=1), np.abs(rotated).sum(axis=1) / math.sqrt(size), buckets
 
 
-def _coded(vector: Column, bits: int, tables: int) -> Column:
+def _coded(vector: Column, rows: Column, least_cosine: float) -> Column:
+    """``codes`` of a vector whose label has so many ``rows``."""
+
     @F.arrow_udf("struct<code:binary,factor:double,buckets:array<int>>")
-    def encode(column: pa.Array) -> pa.Array:
-        rows = column.to_pylist()
-        sizes = np.array([len(x) for x in rows])
-        result: list[dict] = [{}] * len(rows)
-        for size in np.unique(sizes).tolist():
-            own = np.flatnonzero(sizes == size).tolist()
-            for k, *found in zip(own, *codes(np.array([rows[k] for k in own], np.float64), bits, tables)):
+    def encode(column: pa.Array, rows: pa.Array) -> pa.Array:
+        plans = {x: table_plan(x, least_cosine) for x in rows.unique().to_pylist()}
+        kinds = np.array([(size, *plans[x]) for size, x in zip(pc.list_value_length(column).to_pylist(), rows.to_pylist())])
+        result: list[dict] = [{}] * len(column)
+        for kind in np.unique(kinds, axis=0):
+            own = np.flatnonzero((kinds == kind).all(axis=1))
+            for k, *found in zip(own.tolist(), *codes(_matrix(column.take(pa.array(own))), *kind[1:].tolist())):
                 result[k] = {"code": found[0].tobytes(), "factor": found[1], "buckets": found[2].tolist()}
-        kind = pa.struct([("code", pa.binary()), ("factor", pa.float64()), ("buckets", pa.list_(pa.int32()))])
-        return pa.array(result, kind)
+        return pa.array(result, pa.struct([("code", pa.binary()), ("factor", pa.float64()), ("buckets", pa.list_(pa.int32()))]))
 
-    return encode(vector)
+    return encode(vector, rows)
 
 
 def _compare(least_cosine: float):
@@ -80,7 +93,7 @@ def _compare(least_cosine: float):
         group = group.sort_by("node")
         node, copies, block = (group[x].to_numpy() for x in ("node", "copies", "block"))
         first, second, table = (group[x][0].as_py() for x in ("first_block", "second_block", "table"))
-        vectors = _unit_rows(np.array(group["embedding"].to_pylist(), np.float64))
+        vectors = _unit_rows(_matrix(group["embedding"]))
         size = vectors.shape[1]
         bits = np.unpackbits(np.frombuffer(b"".join(group["code"].to_pylist()), np.uint8).reshape(len(node), -1), axis=1, count=size)
         factor = group["factor"].to_numpy()
@@ -123,8 +136,9 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     distinct = stored(
         rows.where("embedding is not null").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    bits, tables = table_plan(distinct.count(), least_cosine)
-    coded = stored(distinct.withColumn("coded", _coded(F.col("embedding"), bits, tables)).select("*", "coded.*").drop("coded"))
+    counted = distinct.join(distinct.groupBy("label").agg(F.count("*").alias("rows")), "label")
+    coded = _coded(F.col("embedding"), F.col("rows"), least_cosine)
+    coded = stored(counted.withColumn("coded", coded).select("*", "coded.*").drop("coded", "rows"))
     met = coded.select("*", F.size("embedding").alias("size"), F.posexplode("buckets").alias("table", "bucket"))
     keys = ["label", "size", "table", "bucket"]
     crowded = met.groupBy(*keys).count().where(F.col("count") > BLOCK_ROWS)
