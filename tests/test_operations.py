@@ -3,6 +3,7 @@ for the tests and against plain Python."""
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from tripflow.operators import feed, profiling
-from tripflow.plans import cleaning, dashboard, deliveries, forecasts, occupancy, reports, staging
+from tripflow.plans import audits, cleaning, dashboard, deliveries, forecasts, occupancy, reports, staging
 from tripflow.sources.tables import read_feed_lines, read_trips, zone_lookup_scan, zone_scan
 from trip_rows import raw_frame, raw_trip
 
@@ -92,8 +93,8 @@ def test_dashboard_charts_read_the_written_clean_table(spark, sf_dir, tmp_path):
     lines, folder = read_feed_lines(spark, sf_dir), str(tmp_path)
     clean = dashboard.publish_dashboard(lines, zone_scan(spark, sf_dir), folder)
     charts = dashboard.trip_charts(clean)
-    plan = charts._jdf.queryExecution().executedPlan().toString()
-    assert f"{folder}/clean" in plan and "trip_feed_lines" not in plan
+    files = charts.inputFiles()  # a plan shortens long paths
+    assert files and all(f"{folder}/clean/" in x for x in files)
     own = cleaning.clean_trips(staging.staged_trips(lines))
     found = {name: charts.where(F.col("chart") == name).drop("chart") for name in ("heatmap", "order-month", "income-month")}
     monthly = reports.monthly_report(own)
@@ -137,3 +138,18 @@ def test_quartiles_of_many_values_equal_ranking_them_all(spark):
         want = [own[max(0, -(-len(own) * k // 4) - 1)] for k in (1, 2, 3)]
         assert [found[name][x] for x in ("p25", "p50", "p75")] == want
         assert found[name]["non_null"] == len(own)
+
+
+def test_distinct_records_meet_before_copies_are_dropped(spark):
+    """A task must not hold all records of the files it reads."""
+    raw = spark.range(100).select(F.col("id").alias("trip_id"), (F.col("id") % 7).alias("zone"))
+    plan = audits.distinct_trip_records(raw)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate.*\n.*HashAggregate.*\n.*Exchange hashpartitioning\(trip_id#\d+L, \d+\), REPARTITION", plan)
+
+
+def test_distinct_records_with_one_record_in_most_rows(spark):
+    rows = spark.range(30_000).select(F.when(F.col("id") % 10 == 0, F.col("id") % 2_000).otherwise(7).alias("trip_id"))
+    rows = rows.withColumn("fare", F.when(F.col("trip_id") != 7, F.col("trip_id") / 4))
+    rows = rows.unionAll(spark.range(50).select(F.lit(None).cast("long"), F.col("id") % 5 + 0.5))
+    got = sorted(map(str, audits.distinct_trip_records(rows).collect()))
+    assert got == sorted({str(x) for x in rows.collect()}) and len(got) == 206
